@@ -1,0 +1,22 @@
+"""Join helpers: broadcast only what has a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) shipped whole to every task.  The menu, stock
+# items and recipes are catalogues of a few hundred rows; anything larger
+# than this bound takes a shuffled join instead.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(df: DataFrame, rows: int | None = None,
+                      limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``limit`` rows, else as is.
+
+    ``rows`` is a count the caller already knows; otherwise the rows are
+    counted (for a table scan this reads only file footers).
+    """
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= limit else df

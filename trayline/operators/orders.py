@@ -21,7 +21,10 @@ from trayline.sources.schemas import ORDER_ITEM
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
-EMPTY_ITEMS = F.array().cast(T.ArrayType(ORDER_ITEM))
+
+
+def empty_items() -> Column:
+    return F.array().cast(T.ArrayType(ORDER_ITEM))
 
 STEP_NAMES = ("pending", "preparing", "ready", "delivered")
 
@@ -80,7 +83,7 @@ def attach_items(orders: DataFrame, order_lines: DataFrame, small: bool = False)
     items = line_items(lines)
     return (orders.join(items, orders["id"] == items["order_id"], "left")
             .drop("order_id")
-            .withColumn("items", F.coalesce(F.col("items"), EMPTY_ITEMS)))
+            .withColumn("items", F.coalesce(F.col("items"), empty_items())))
 
 
 def orders_with_items(meal_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
