@@ -220,6 +220,8 @@ def admin_command_batch(t: TableSet, out_dir: str) -> DataFrame:
     changed_stock = (recipe_v.where(F.col("accepted")).limit(1).count()
                      + restock_v.where(F.col("accepted")).limit(1).count()) > 0
     if changed_stock:
+        flips = I.product_availability(products, recipes, state.ingredients).where(F.col("changed"))
+        write_rows(flips.select("product_code", "available"), out_dir, "availability_events")
         products = I.apply_availability(products, recipes, state.ingredients)
     write_snapshot(products, out_dir, "products")
 
