@@ -126,7 +126,7 @@ def list_orders(meal_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
 
 def numbered(df: DataFrame, cols: Sequence[str], descending: bool = False,
              out: str = "position") -> DataFrame:
-    """A global position 1..n in the given order, computed range by range."""
+    """A global position 1..n in the given order (nulls last), computed range by range."""
     from trayline.functions.sequences import consecutive_numbers
 
     sign = -1 if descending else 1
@@ -141,7 +141,8 @@ def numbered(df: DataFrame, cols: Sequence[str], descending: bool = False,
             expr = F.unix_date(F.col(c)).cast("bigint")
         else:
             expr = F.col(c).cast("bigint")
-        keyed = keyed.withColumn(name, expr * F.lit(sign))
+        # Nulls sort last in either direction.
+        keyed = keyed.withColumn(name, F.coalesce(expr * F.lit(sign), F.lit(2 ** 63 - 1)))
         order_cols.append(name)
     out_df = consecutive_numbers(keyed, order_cols, out)
     return out_df.drop(*order_cols)
