@@ -113,10 +113,18 @@ def order_history(meal_orders: DataFrame, order_lines: DataFrame, status: str |
     top = o.orderBy(*newest).limit(limit)
     top = top.withColumn("position", F.row_number().over(Window.orderBy(*newest)))
     return attach_items(top, order_lines, small=True).select(
-        "position", "id", "order_code", "student_codigo", "status", "order_date",
+        "position", "id", "order_code", "student_codigo", "student_name", "status", "order_date",
         "created_at", "total", "items")
 
 
+def order_history_documents(history: DataFrame) -> DataFrame:
+    """History rows in the client's camelCase document form."""
+    return history.select("position", "id", F.col("order_code").alias("orderCode"),
+                          F.col("student_codigo").alias("studentCodigo"),
+                          F.col("student_name").alias("studentName"), "total", "status",
+                          F.col("order_date").alias("orderDate"), F.col("created_at").alias("createdAt"), "items")
+
+
 def list_orders(meal_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """All orders with their lines, newest first (position 1 = newest)."""
     pos = numbered(meal_orders, ["created_at", "id"], descending=True)

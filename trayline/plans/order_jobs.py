@@ -47,7 +47,19 @@ def orders_with_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
-    return O.order_history(t.meal_orders, t.order_lines)
+    return O.order_history(t.meal_orders, t.order_lines).drop("student_name")
+
+
+def order_history_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history selection written as one JSON document per order (nulls kept)."""
+    from trayline.session import new_run_dir
+    from trayline.sources.sinks import write_documents
+
+    t = tables(spark, tables_dir)
+    docs = O.order_history_documents(O.order_history(t.meal_orders, t.order_lines))
+    out = new_run_dir(spark, "order_history_export")
+    write_documents(docs, f"{out}/orders.json")
+    return docs
 
 
 def list_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
