@@ -27,17 +27,21 @@ def default_buckets(df: DataFrame) -> int:
     return max(16, parts)
 
 
-def range_bucket(df: DataFrame, key: str, buckets: int | None = None,
-                 relative_error: float = 0.01) -> Column:
-    """A bucket number, non-decreasing in ``key``, splitting ``df`` into ranges.
+def range_bounds(df: DataFrame, key: str, buckets: int | None = None,
+                 relative_error: float = 0.01) -> list[float]:
+    """Approximate quantiles of ``key`` splitting ``df`` into about equal ranges.
 
-    Bounds come from approximate quantiles, so ranges hold about equally many
-    rows whatever the spread of the key.  Only ``buckets - 1`` bounds reach
-    the driver.  Rows with equal keys always share a bucket.
+    Only ``buckets - 1`` numbers reach the driver.  Compute them once from a
+    materialised table (a written command batch) and pass them to every
+    operator that orders by the same key.
     """
     buckets = buckets or default_buckets(df)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.approxQuantile(key, probs, relative_error))) if probs else []
+    return sorted(set(df.approxQuantile(key, probs, relative_error))) if probs else []
+
+
+def bucket_column(bounds: Sequence[float], key: str) -> Column:
+    """Range number of ``key``: how many bounds are <= it (equal keys share a range)."""
     if not bounds:
         return F.lit(0)
     arr = F.array(*[F.lit(float(b)) for b in bounds])
@@ -45,8 +49,13 @@ def range_bucket(df: DataFrame, key: str, buckets: int | None = None,
     return F.size(F.filter(arr, lambda b: b <= k))
 
 
+def range_bucket(df: DataFrame, key: str, buckets: int | None = None) -> Column:
+    return bucket_column(range_bounds(df, key, buckets), key)
+
+
 def consecutive_numbers(df: DataFrame, order_cols: Sequence[str], out: str,
-                        first: Column | int = 1, buckets: int | None = None) -> DataFrame:
+                        first: Column | int = 1, buckets: int | None = None,
+                        bounds: Sequence[float] | None = None) -> DataFrame:
     """Number the rows of ``df`` first, first + 1, ... in ``order_cols`` order.
 
     The first order column buckets the rows into ranges; rows are numbered
@@ -55,7 +64,9 @@ def consecutive_numbers(df: DataFrame, order_cols: Sequence[str], out: str,
     bound, so they are broadcast.
     """
     first_col = first if isinstance(first, Column) else F.lit(first)
-    b = df.withColumn("_bkt", range_bucket(df, order_cols[0], buckets))
+    if bounds is None:
+        bounds = range_bounds(df, order_cols[0], buckets)
+    b = df.withColumn("_bkt", bucket_column(bounds, order_cols[0]))
     counts = b.groupBy("_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bkt", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
@@ -65,15 +76,17 @@ def consecutive_numbers(df: DataFrame, order_cols: Sequence[str], out: str,
             .drop("_bkt", "_off"))
 
 
-def floored_running_sum(df: DataFrame, key: str, order_cols: Sequence[str], delta: str,
-                        floor_step: str, start: str, out: str,
-                        buckets: int | None = None) -> DataFrame:
-    """Running value per ``key``: x = max(0, x + d) on floor steps, x + d otherwise.
+def floored_running_sums(df: DataFrame, key: str, order_cols: Sequence[str],
+                         specs: Sequence[tuple[str, str, str, str]],
+                         buckets: int | None = None,
+                         bounds: Sequence[float] | None = None) -> DataFrame:
+    """Several running values per ``key`` sharing one split into ranges.
 
-    ``start`` holds the value before the first step (the same on every row of
-    a key, non-null), ``delta`` the signed step and ``floor_step`` whether the
-    step floors at zero.  With prefix sums S (S0 = start), the value after
-    step n is S_n - min(0, min of S_k over floor steps k <= n).
+    Each spec is (delta, floor_step, start, out): the value is
+    x = max(0, x + d) on floor steps and x + d otherwise, starting from
+    ``start`` (the same non-null value on every row of a key).  With prefix
+    sums S (S0 = start), the value after step n is
+    S_n - min(0, min of S_k over floor steps k <= n).
 
     Steps are cut into ranges of the first order column.  Each range of a key
     acts on its incoming value x as x -> max(x + D, c), D its total and c
@@ -82,26 +95,43 @@ def floored_running_sum(df: DataFrame, key: str, order_cols: Sequence[str], delt
     and a window within each (key, range) finishes the rows.  A hot key is
     spread over as many tasks as it has ranges.
     """
-    bkt = range_bucket(df, order_cols[0], buckets)
-    m = df.withColumn("_rng", bkt)
+    if bounds is None:
+        bounds = range_bounds(df, order_cols[0], buckets)
+    m = df.withColumn("_rng", bucket_column(bounds, order_cols[0]))
     local = (Window.partitionBy(key, "_rng").orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    m = (m.withColumn("_p", F.sum(F.col(delta).cast("decimal(38,2)")).over(local))
-         .withColumn("_m", F.min(F.when(F.col(floor_step), F.col("_p"))).over(local)))
-    ranges = (m.groupBy(key, "_rng")
-              .agg(F.sum(F.col(delta).cast("decimal(38,2)")).alias("_d"),
-                   F.min(F.when(F.col(floor_step), F.col("_p"))).alias("_mp"),
-                   F.first(start).alias("_x0")))
-    ranges = ranges.withColumn("_c", F.col("_d") - F.col("_mp"))
     prior = (Window.partitionBy(key).orderBy("_rng")
              .rowsBetween(Window.unboundedPreceding, -1))
     upto = (Window.partitionBy(key).orderBy("_rng")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranges = (ranges.withColumn("_dcum", F.sum("_d").over(upto))
-              .withColumn("_dprev", F.coalesce(F.sum("_d").over(prior), F.lit(0)))
-              .withColumn("_cprev", F.col("_dprev") + F.max(F.col("_c") - F.col("_dcum")).over(prior))
-              .select(key, "_rng", F.greatest(F.col("_x0") + F.col("_dprev"), F.col("_cprev")).alias("_xin")))
-    x = F.col("_xin") + F.col("_p") - F.least(F.lit(0), F.col("_xin") + F.col("_m"))
-    return (m.join(ranges, [key, "_rng"])
-            .withColumn(out, x)
-            .drop("_rng", "_p", "_m", "_xin"))
+    aggs = []
+    for i, (delta, floor_step, start, _) in enumerate(specs):
+        d = F.col(delta).cast("decimal(38,2)")
+        m = (m.withColumn(f"_p{i}", F.sum(d).over(local))
+             .withColumn(f"_m{i}", F.min(F.when(F.col(floor_step), F.col(f"_p{i}"))).over(local)))
+        aggs += [F.sum(d).alias(f"_d{i}"), F.min(F.when(F.col(floor_step), F.col(f"_p{i}"))).alias(f"_mp{i}"),
+                 F.first(start).alias(f"_x0{i}")]
+    ranges = m.groupBy(key, "_rng").agg(*aggs)
+    keep = [key, "_rng"]
+    for i in range(len(specs)):
+        c = F.col(f"_d{i}") - F.col(f"_mp{i}")
+        ranges = (ranges.withColumn(f"_c{i}", c)
+                  .withColumn(f"_dcum{i}", F.sum(f"_d{i}").over(upto))
+                  .withColumn(f"_dprev{i}", F.coalesce(F.sum(f"_d{i}").over(prior), F.lit(0)))
+                  .withColumn(f"_cprev{i}", F.col(f"_dprev{i}")
+                              + F.max(F.col(f"_c{i}") - F.col(f"_dcum{i}")).over(prior))
+                  .withColumn(f"_xin{i}", F.greatest(F.col(f"_x0{i}") + F.col(f"_dprev{i}"), F.col(f"_cprev{i}"))))
+        keep.append(f"_xin{i}")
+    out = m.join(ranges.select(*keep), [key, "_rng"])
+    for i, (_, _, _, name) in enumerate(specs):
+        x = F.col(f"_xin{i}") + F.col(f"_p{i}") - F.least(F.lit(0), F.col(f"_xin{i}") + F.col(f"_m{i}"))
+        out = out.withColumn(name, x).drop(f"_p{i}", f"_m{i}", f"_xin{i}")
+    return out.drop("_rng")
+
+
+def floored_running_sum(df: DataFrame, key: str, order_cols: Sequence[str], delta: str,
+                        floor_step: str, start: str, out: str,
+                        buckets: int | None = None,
+                        bounds: Sequence[float] | None = None) -> DataFrame:
+    """One running value per ``key``; see ``floored_running_sums``."""
+    return floored_running_sums(df, key, order_cols, [(delta, floor_step, start, out)], buckets, bounds)

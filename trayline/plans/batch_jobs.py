@@ -22,6 +22,7 @@ from trayline.operators import checkout as CH
 from trayline.operators import inventory as I
 from trayline.operators import stock_admin as SA
 from trayline.operators import status as ST
+from trayline.functions.sequences import range_bounds
 from trayline.plans.order_jobs import tables
 from trayline.session import new_run_dir
 from trayline.sources.sinks import write_rows, write_snapshot
@@ -42,7 +43,7 @@ def checkout_batch(t: TableSet, out_dir: str, as_of: dt.datetime | str | None =
     verdicts = write_rows(CH.admit_orders(requests, t.students, t.products, t.ingredients, t.recipes,
                                           t.meal_orders), out_dir, "verdicts")
     done = CH.commit_orders(verdicts, requests, t.students, t.products, t.meal_orders, t.order_lines,
-                            as_of=as_of, award_stars=award_stars)
+                            as_of=as_of, award_stars=award_stars, bounds=range_bounds(verdicts, "seq"))
     new_orders = write_rows(done["new_orders"], out_dir, "new_orders")
     new_lines = write_rows(done["new_lines"], out_dir, "new_lines")
     write_snapshot(t.meal_orders.unionByName(new_orders.select(
@@ -113,14 +114,16 @@ def status_change_batch(t: TableSet, out_dir: str) -> dict[str, DataFrame]:
     moves, rejected = ST.status_transitions(t.commands("status_changes"), t.meal_orders)
     moves = write_rows(moves, out_dir, "moves")
     write_rows(rejected, out_dir, "rejected")
+    # One split of the seq range, from the small written moves, for every running sum below.
+    bounds = range_bounds(moves, "seq")
     movements = ST.stock_movements(moves, t.order_lines, t.recipes, t.ingredients)
-    ledger, closing = ST.stock_ledger(movements, t.ingredients)
+    ledger, closing = ST.stock_ledger(movements, t.ingredients, bounds)
     ledger = write_rows(ledger, out_dir, "stock_ledger")
     closing = ledger.groupBy("ingredient_id").agg(
         F.max_by("stock_after", F.struct("seq", "line_id", "recipe_id")).alias("closing_stock"))
     write_snapshot(ST.apply_closing_stock(t.ingredients, closing), out_dir, "ingredients")
-    refunds = write_rows(ST.refund_movements(moves, t.meal_orders, t.order_lines, t.products, t.students),
-                         out_dir, "refunds")
+    refunds = write_rows(ST.refund_movements(moves, t.meal_orders, t.order_lines, t.products, t.students,
+                                             bounds), out_dir, "refunds")
     per_student = ST.refund_cancellations(refunds)
     write_snapshot(ST.apply_refunds(t.students, per_student), out_dir, "students")
     write_snapshot(ST.apply_statuses(t.meal_orders, ST.final_statuses(moves)), out_dir, "meal_orders")
