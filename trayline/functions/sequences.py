@@ -41,12 +41,18 @@ def range_bounds(df: DataFrame, key: str, buckets: int | None = None,
 
 
 def bucket_column(bounds: Sequence[float], key: str) -> Column:
-    """Range number of ``key``: how many bounds are <= it (equal keys share a range)."""
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
+    """Range number of ``key``: how many bounds are <= it (equal keys share a range).
+
+    Plain comparisons summed in a balanced tree: no lambda, so the
+    expression survives self-joins and stays inside generated code.
+    """
     k = F.col(key).cast("double")
-    return F.size(F.filter(arr, lambda b: b <= k))
+    terms = [(k >= F.lit(float(b))).cast("int") for b in bounds]
+    if not terms:
+        return F.lit(0)
+    while len(terms) > 1:
+        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    return F.coalesce(terms[0], F.lit(0))
 
 
 def range_bucket(df: DataFrame, key: str, buckets: int | None = None) -> Column:
