@@ -58,6 +58,13 @@ def load_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
     return df.select(*cols)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system Spark reads it from."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def distinct_commands(commands: DataFrame) -> DataFrame:
     """Command log rows with equal seq are copies of one command; keep one."""
     return commands.dropDuplicates(["seq"])
@@ -68,19 +75,26 @@ class TableSet:
 
     ``with_tables`` returns a view in which some tables are replaced by
     DataFrames computed in the same job, so later steps of a batch see the
-    state earlier steps left.
+    state earlier steps left.  A batch writes only the tables it changed;
+    ``TableSet(spark, new_folder, fallback=previous)`` reads the new state,
+    taking unchanged tables from the previous one.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, fallback: "TableSet | None" = None):
         self.spark = spark
         self.root = root
         self.fmt = fmt
+        self.fallback = fallback
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
-            self._frames[table] = load_table(self.spark, table_path(self.root, table), table, self.fmt)
+            path = table_path(self.root, table)
+            if self.fallback is not None and not path_exists(self.spark, path):
+                self._frames[table] = self.fallback[table]
+            else:
+                self._frames[table] = load_table(self.spark, path, table, self.fmt)
         return self._frames[table]
 
     def __getattr__(self, table: str) -> DataFrame:
@@ -95,7 +109,7 @@ class TableSet:
     def with_tables(self, **frames: DataFrame) -> "TableSet":
         merged = dict(self._frames)
         merged.update(frames)
-        return TableSet(self.spark, self.root, self.fmt, merged)
+        return TableSet(self.spark, self.root, self.fmt, merged, self.fallback)
 
 
 def evolve_schema(df: DataFrame, table: str) -> DataFrame:
