@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
+# Row counts already taken, by plan.  Snapshot folders are never rewritten in
+# place, so a plan over the same files always has the same count.
+_COUNTS: dict[int, int] = {}
+
+
 def bounded_broadcast(df: DataFrame, rows: int | None = None,
                       limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``limit`` rows, else as is.
 
     ``rows`` is a count the caller already knows; otherwise the rows are
-    counted (for a table scan this reads only file footers).
+    counted once per plan (for a table scan this reads only file footers).
     """
-    n = df.count() if rows is None else rows
+    n = rows
+    if n is None:
+        key = df.semanticHash()
+        if key not in _COUNTS:
+            _COUNTS[key] = df.count()
+        n = _COUNTS[key]
     return F.broadcast(df) if n <= limit else df

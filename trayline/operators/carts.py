@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.functions.joins import bounded_broadcast
-from trayline.functions.sequences import floored_running_sum
+from trayline.functions.sequences import floored_running_sum, range_bounds
 from trayline.operators.accounts import zero
 from trayline.sources.schemas import MONEY
 from trayline.sources.tables import distinct_commands
@@ -20,6 +20,8 @@ from trayline.sources.tables import distinct_commands
 
 def consolidate_carts(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     """Final cart lines: cart_id, product_code, student_id, qty (> 0 only)."""
+    # Ranges of seq come from a scan of the log's seq column alone.
+    bounds = range_bounds(cart_events.select("seq"), "seq")
     ev = distinct_commands(cart_events).where(F.col("action").isin("add", "decrement", "remove"))
     avail = products.where(F.col("available") == F.lit(True)).select("product_code").withColumn(
         "_ok", F.lit(True))
@@ -33,7 +35,7 @@ def consolidate_carts(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     live = ev.where(F.col("_cut").isNull() | (F.col("seq") > F.col("_cut")))
     live = (live.withColumn("_d", F.when(F.col("action") == "add", 1).otherwise(-1).cast("bigint"))
             .withColumn("_floor", F.lit(True)).withColumn("_start", F.lit(0).cast("bigint")))
-    run = floored_running_sum(live, "_line", ["seq"], "_d", "_floor", "_start", "_q")
+    run = floored_running_sum(live, "_line", ["seq"], "_d", "_floor", "_start", "_q", bounds=bounds)
     final = (run.groupBy("cart_id", "product_code")
              .agg(F.max_by("_q", "seq").alias("qty")))
     owners = (distinct_commands(cart_events).groupBy("cart_id")

@@ -173,7 +173,7 @@ def stock_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     moves, _ = ST.status_transitions(t.commands("status_changes"), t.meal_orders)
     moves = write_rows(moves, out, "moves")
     ledger, closing = ST.stock_ledger(ST.stock_movements(moves, t.order_lines, t.recipes, t.ingredients),
-                                      t.ingredients)
+                                      t.ingredients, range_bounds(moves, "seq"))
     ledger = write_rows(ledger, out, "ledger")
     closing = ledger.groupBy("ingredient_id").agg(
         F.max_by("stock_after", F.struct("seq", "line_id", "recipe_id")).alias("closing_stock"))
@@ -185,8 +185,9 @@ def refund_cancellations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     out = new_run_dir(spark, "refund_cancellations")
     moves, _ = ST.status_transitions(t.commands("status_changes"), t.meal_orders)
-    refunds = write_rows(ST.refund_movements(moves, t.meal_orders, t.order_lines, t.products, t.students),
-                         out, "refunds")
+    moves = write_rows(moves, out, "moves")
+    refunds = write_rows(ST.refund_movements(moves, t.meal_orders, t.order_lines, t.products, t.students,
+                                             range_bounds(moves, "seq")), out, "refunds")
     per_student = write_rows(ST.refund_cancellations(refunds), out, "result")
     write_snapshot(ST.apply_refunds(t.students, per_student), out, "students")
     write_rows(refunds.select("seq", "student_id", "wallet_balance", "points"), out, "wallet_events")

@@ -36,6 +36,11 @@ def sales_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.sales_dashboard(t.meal_orders, t.order_lines)
 
 
+def daily_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return S.daily_sales(t.meal_orders, t.order_lines, t.products)
+
+
 def typed_table_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables(spark, tables_dir).meal_orders
 
