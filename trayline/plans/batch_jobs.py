@@ -39,7 +39,8 @@ def checkout_batch(t: TableSet, out_dir: str, as_of: dt.datetime | str | None =
     the rejected requests, and new_order and wallet events.  Returns the
     written frames plus ``result`` (request_id, verdict, order_code, total).
     """
-    requests = t.commands("checkout_requests")
+    # The batch's distinct commands are written once; every later step reads them back.
+    requests = write_rows(t.commands("checkout_requests"), out_dir, "requests")
     verdicts = write_rows(CH.admit_orders(requests, t.students, t.products, t.ingredients, t.recipes,
                                           t.meal_orders), out_dir, "verdicts")
     done = CH.commit_orders(verdicts, requests, t.students, t.products, t.meal_orders, t.order_lines,
@@ -111,7 +112,8 @@ def unavailable_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_change_batch(t: TableSet, out_dir: str) -> dict[str, DataFrame]:
     """Apply one batch of status commands and write the new state and events."""
-    moves, rejected = ST.status_transitions(t.commands("status_changes"), t.meal_orders)
+    changes = write_rows(t.commands("status_changes"), out_dir, "commands")
+    moves, rejected = ST.status_transitions(changes, t.meal_orders)
     moves = write_rows(moves, out_dir, "moves")
     write_rows(rejected, out_dir, "rejected")
     # One split of the seq range, from the small written moves, for every running sum below.
@@ -202,7 +204,7 @@ def admin_command_batch(t: TableSet, out_dir: str) -> DataFrame:
     Order: recharge and unblock; toggle, stars and describe; add_ingredient;
     recipe; restock.  Each kind sees the state the earlier kinds left.
     """
-    cmds = t.commands("admin_commands")
+    cmds = write_rows(t.commands("admin_commands"), out_dir, "commands")
     spark = t.spark
     recharge_res, students, recharge_rej = A.recharge_wallets(t.students, cmds)
     recharge_v = A.recharge_verdicts(t.students, cmds).select("seq", "route", "reason")
