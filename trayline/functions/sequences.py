@@ -82,7 +82,7 @@ def consecutive_numbers(df: DataFrame, order_cols: Sequence[str], out: str,
             .drop("_bkt", "_off"))
 
 
-def floored_running_sums(df: DataFrame, key: str, order_cols: Sequence[str],
+def floored_running_sums(df: DataFrame, key: str | Sequence[str], order_cols: Sequence[str],
                          specs: Sequence[tuple[str, str, str, str]],
                          buckets: int | None = None,
                          bounds: Sequence[float] | None = None) -> DataFrame:
@@ -101,14 +101,15 @@ def floored_running_sums(df: DataFrame, key: str, order_cols: Sequence[str],
     and a window within each (key, range) finishes the rows.  A hot key is
     spread over as many tasks as it has ranges.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if bounds is None:
         bounds = range_bounds(df, order_cols[0], buckets)
     m = df.withColumn("_rng", bucket_column(bounds, order_cols[0]))
-    local = (Window.partitionBy(key, "_rng").orderBy(*order_cols)
+    local = (Window.partitionBy(*keys, "_rng").orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    prior = (Window.partitionBy(key).orderBy("_rng")
+    prior = (Window.partitionBy(*keys).orderBy("_rng")
              .rowsBetween(Window.unboundedPreceding, -1))
-    upto = (Window.partitionBy(key).orderBy("_rng")
+    upto = (Window.partitionBy(*keys).orderBy("_rng")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     aggs = []
     for i, (delta, floor_step, start, _) in enumerate(specs):
@@ -117,8 +118,8 @@ def floored_running_sums(df: DataFrame, key: str, order_cols: Sequence[str],
              .withColumn(f"_m{i}", F.min(F.when(F.col(floor_step), F.col(f"_p{i}"))).over(local)))
         aggs += [F.sum(d).alias(f"_d{i}"), F.min(F.when(F.col(floor_step), F.col(f"_p{i}"))).alias(f"_mp{i}"),
                  F.first(start).alias(f"_x0{i}")]
-    ranges = m.groupBy(key, "_rng").agg(*aggs)
-    keep = [key, "_rng"]
+    ranges = m.groupBy(*keys, "_rng").agg(*aggs)
+    keep = [*keys, "_rng"]
     for i in range(len(specs)):
         c = F.col(f"_d{i}") - F.col(f"_mp{i}")
         ranges = (ranges.withColumn(f"_c{i}", c)
@@ -128,14 +129,14 @@ def floored_running_sums(df: DataFrame, key: str, order_cols: Sequence[str],
                               + F.max(F.col(f"_c{i}") - F.col(f"_dcum{i}")).over(prior))
                   .withColumn(f"_xin{i}", F.greatest(F.col(f"_x0{i}") + F.col(f"_dprev{i}"), F.col(f"_cprev{i}"))))
         keep.append(f"_xin{i}")
-    out = m.join(ranges.select(*keep), [key, "_rng"])
+    out = m.join(ranges.select(*keep), [*keys, "_rng"])
     for i, (_, _, _, name) in enumerate(specs):
         x = F.col(f"_xin{i}") + F.col(f"_p{i}") - F.least(F.lit(0), F.col(f"_xin{i}") + F.col(f"_m{i}"))
         out = out.withColumn(name, x).drop(f"_p{i}", f"_m{i}", f"_xin{i}")
     return out.drop("_rng")
 
 
-def floored_running_sum(df: DataFrame, key: str, order_cols: Sequence[str], delta: str,
+def floored_running_sum(df: DataFrame, key: str | Sequence[str], order_cols: Sequence[str], delta: str,
                         floor_step: str, start: str, out: str,
                         buckets: int | None = None,
                         bounds: Sequence[float] | None = None) -> DataFrame:

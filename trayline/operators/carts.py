@@ -22,23 +22,23 @@ def consolidate_carts(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     """Final cart lines: cart_id, product_code, student_id, qty (> 0 only)."""
     # Ranges of seq come from a scan of the log's seq column alone.
     bounds = range_bounds(cart_events.select("seq"), "seq")
-    ev = distinct_commands(cart_events).where(F.col("action").isin("add", "decrement", "remove"))
+    taps = distinct_commands(cart_events)
+    ev = taps.where(F.col("action").isin("add", "decrement", "remove"))
     avail = products.where(F.col("available") == F.lit(True)).select("product_code").withColumn(
         "_ok", F.lit(True))
     ev = ev.join(bounded_broadcast(avail), "product_code", "left")
     ev = ev.where((F.col("action") != "add") | F.col("_ok").isNotNull())
-    line = F.struct("cart_id", "product_code")
-    ev = ev.withColumn("_line", line)
-    last_remove = (ev.where(F.col("action") == "remove").groupBy("_line")
+    line = ["cart_id", "product_code"]
+    last_remove = (ev.where(F.col("action") == "remove").groupBy(*line)
                    .agg(F.max("seq").alias("_cut")))
-    ev = ev.join(last_remove, "_line", "left")
+    ev = ev.join(last_remove, line, "left")
     live = ev.where(F.col("_cut").isNull() | (F.col("seq") > F.col("_cut")))
     live = (live.withColumn("_d", F.when(F.col("action") == "add", 1).otherwise(-1).cast("bigint"))
             .withColumn("_floor", F.lit(True)).withColumn("_start", F.lit(0).cast("bigint")))
-    run = floored_running_sum(live, "_line", ["seq"], "_d", "_floor", "_start", "_q", bounds=bounds)
+    run = floored_running_sum(live, line, ["seq"], "_d", "_floor", "_start", "_q", bounds=bounds)
     final = (run.groupBy("cart_id", "product_code")
              .agg(F.max_by("_q", "seq").alias("qty")))
-    owners = (distinct_commands(cart_events).groupBy("cart_id")
+    owners = (taps.groupBy("cart_id")
               .agg(F.max_by("student_id", "seq").alias("student_id")))
     return (final.where(F.col("qty") > 0).join(owners, "cart_id")
             .select("cart_id", "product_code", "student_id", F.col("qty").cast("int").alias("qty")))
