@@ -99,9 +99,11 @@ def test_commit_charges_wallet_and_numbers_order(spark, base):
     r = checkout_batch(base.with_tables(checkout_requests=reqs), out, as_of=AS_OF)
     res = r["result"].first()
     assert (res["verdict"], res["order_code"], res["total"]) == ("accepted", "#043", D("14.00"))
-    s3 = TableSet(spark, out).students.where("id = 3").first()
+    after = TableSet(spark, out, fallback=base)
+    s3 = after.students.where("id = 3").first()
     assert s3["wallet_balance"] == D("86.00") and s3["total_spent"] == D("14.00")
-    new = TableSet(spark, out).meal_orders.where("order_code = '#043'").first()
+    assert after.meal_orders.count() == 6 and after.order_lines.count() == 11
+    new = after.meal_orders.where("order_code = '#043'").first()
     assert new["id"] == 6 and new["status"] == "pending" and new["order_date"] == AS_OF.date()
 
 

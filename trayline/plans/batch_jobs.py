@@ -25,7 +25,7 @@ from trayline.operators import status as ST
 from trayline.functions.sequences import range_bounds
 from trayline.plans.order_jobs import tables
 from trayline.session import new_run_dir
-from trayline.sources.sinks import write_rows, write_snapshot
+from trayline.sources.sinks import append_snapshot, write_rows, write_snapshot
 from trayline.sources.tables import TableSet
 
 
@@ -47,10 +47,10 @@ def checkout_batch(t: TableSet, out_dir: str, as_of: dt.datetime | str | None =
                             as_of=as_of, award_stars=award_stars, bounds=range_bounds(verdicts, "seq"))
     new_orders = write_rows(done["new_orders"], out_dir, "new_orders")
     new_lines = write_rows(done["new_lines"], out_dir, "new_lines")
-    write_snapshot(t.meal_orders.unionByName(new_orders.select(
+    append_snapshot(new_orders.select(
         F.col("order_id").alias("id"), "order_code", "student_codigo", "student_name", "total", "status",
-        "order_date", "created_at")), out_dir, "meal_orders")
-    write_snapshot(t.order_lines.unionByName(new_lines.select(*t.order_lines.columns)), out_dir, "order_lines")
+        "order_date", "created_at"), out_dir, "meal_orders")
+    append_snapshot(new_lines.select(*t.order_lines.columns), out_dir, "order_lines")
     write_snapshot(done["students"], out_dir, "students")
     write_rows(verdicts.where(F.col("verdict") != "accepted"), out_dir, "rejected")
     write_rows(CH.nested_new_orders(new_orders, new_lines), out_dir, "new_order_events")

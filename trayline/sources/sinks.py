@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trayline.sources.schemas import SCHEMAS
-from trayline.sources.tables import load_table, table_path
+from trayline.sources.tables import append_path, load_table, table_path
 
 
 def write_snapshot(df: DataFrame, out_dir: str, table: str) -> str:
@@ -24,6 +24,19 @@ def write_snapshot(df: DataFrame, out_dir: str, table: str) -> str:
     return path
 
 
+def append_snapshot(df: DataFrame, out_dir: str, table: str) -> str:
+    """Write rows a batch adds to a table; the new snapshot is the previous one plus these rows.
+
+    Appending never rewrites the existing rows, so the cost of a batch grows
+    with what it adds, not with the size of the table.
+    """
+    path = append_path(out_dir, table)
+    declared = SCHEMAS[table]
+    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields]) \
+        .write.mode("errorifexists").parquet(path)
+    return path
+
+
 def replace_table(df: DataFrame, out_dir: str, table: str) -> DataFrame:
     """Replace a table's content with ``df`` as a new snapshot and read it back.
 

@@ -24,6 +24,11 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def append_path(root: str, table: str) -> str:
+    """Where a batch puts rows it only adds to a table (new orders and lines)."""
+    return f"{root.rstrip('/')}/{table}.append.parquet"
+
+
 def load_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
     """Read one table with its declared schema, in declared column order.
@@ -75,9 +80,10 @@ class TableSet:
 
     ``with_tables`` returns a view in which some tables are replaced by
     DataFrames computed in the same job, so later steps of a batch see the
-    state earlier steps left.  A batch writes only the tables it changed;
+    state earlier steps left.  A batch writes only the tables it changed,
+    and only the added rows of tables it appends to;
     ``TableSet(spark, new_folder, fallback=previous)`` reads the new state,
-    taking unchanged tables from the previous one.
+    taking unchanged tables from the previous one and adding appended rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
@@ -91,10 +97,13 @@ class TableSet:
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
             path = table_path(self.root, table)
-            if self.fallback is not None and not path_exists(self.spark, path):
-                self._frames[table] = self.fallback[table]
-            else:
+            if self.fallback is None or path_exists(self.spark, path):
                 self._frames[table] = load_table(self.spark, path, table, self.fmt)
+            elif path_exists(self.spark, append_path(self.root, table)):
+                added = load_table(self.spark, append_path(self.root, table), table, self.fmt)
+                self._frames[table] = self.fallback[table].unionByName(added)
+            else:
+                self._frames[table] = self.fallback[table]
         return self._frames[table]
 
     def __getattr__(self, table: str) -> DataFrame:

@@ -24,11 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trayline.operators.orders import ts_literal, urgency_view
-from trayline.sources.schemas import FINAL_STATUSES, STATE_TABLES, STATUSES
-from trayline.sources.tables import TableSet, load_table, table_path
-from trayline.streaming.sources import (
-    _exists, batch_writer, committed_batches, read_committed, run_until_caught_up,
-)
+from trayline.sources.schemas import FINAL_STATUSES, STATUSES
+from trayline.sources.tables import TableSet
+from trayline.streaming.sources import batch_writer, committed_batches, read_committed, run_until_caught_up
 
 
 # ------------------------------------------------------------ status commands
@@ -135,15 +133,11 @@ def throttle_report(partials: DataFrame, limit: int = 10) -> DataFrame:
 # ------------------------------------------------------------ batch replays
 
 def layered_tables(spark: SparkSession, initial_dir: str, root: str) -> TableSet:
-    """The state after the committed batches: each table from the latest batch that wrote it."""
-    overrides = {}
-    folders = [f for _, f in committed_batches(spark, root)]
-    for table in STATE_TABLES:
-        for folder in reversed(folders):
-            if _exists(spark, f"{table_path(folder, table)}/_SUCCESS"):
-                overrides[table] = load_table(spark, table_path(folder, table), table)
-                break
-    return TableSet(spark, initial_dir, overrides=overrides)
+    """The state after the committed batches, each batch's folder layered on the one before."""
+    state = TableSet(spark, initial_dir)
+    for _, folder in committed_batches(spark, root):
+        state = TableSet(spark, folder, fallback=state)
+    return state
 
 
 def replay(spark: SparkSession, stream: DataFrame, command_table: str, initial_dir: str, root: str,
