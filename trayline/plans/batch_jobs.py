@@ -136,8 +136,6 @@ def status_change_batch(t: TableSet, out_dir: str) -> dict[str, DataFrame]:
         write_snapshot(I.apply_availability(t.products, t.recipes, new_state.ingredients), out_dir, "products")
         write_rows(avail.where(F.col("changed")).select("product_code", "available"), out_dir,
                    "availability_events")
-    else:
-        write_snapshot(t.products, out_dir, "products")
     write_rows(ST.status_events(moves, t.meal_orders, t.students), out_dir, "status_events")
     write_rows(refunds.select("seq", "student_id", F.lit("refund").alias("kind"), "wallet_balance", "points"),
                out_dir, "wallet_events")
@@ -206,7 +204,7 @@ def admin_command_batch(t: TableSet, out_dir: str) -> DataFrame:
     """
     cmds = write_rows(t.commands("admin_commands"), out_dir, "commands")
     spark = t.spark
-    recharge_res, students, recharge_rej = A.recharge_wallets(t.students, cmds)
+    _, students, _ = A.recharge_wallets(t.students, cmds)
     recharge_v = A.recharge_verdicts(t.students, cmds).select("seq", "route", "reason")
     unblock_v, students = A.unblock_students(students, cmds)
     write_snapshot(students, out_dir, "students")
@@ -253,8 +251,6 @@ def admin_command_batch(t: TableSet, out_dir: str) -> DataFrame:
         verdicts = verdicts.unionByName(p)
     verdicts = write_rows(verdicts, out_dir, "verdicts")
     write_rows(verdicts.where(~F.col("accepted")), out_dir, "rejected")
-    write_rows(recharge_res, out_dir, "recharge_result")
-    write_rows(recharge_rej, out_dir, "recharge_rejected")
     acc_recharges = A.recharge_verdicts(t.students, cmds).where(F.col("reason").isNull())
     write_rows(acc_recharges.select("seq", "student_id", F.lit("recharge").alias("kind"), "amount"),
                out_dir, "wallet_events")
