@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trayline.operators.orders import ts_literal, urgency_view
-from trayline.sources.schemas import FINAL_STATUSES, STATUSES
-from trayline.sources.tables import TableSet
+from trayline.sources.schemas import FINAL_STATUSES, STATE_TABLES, STATUSES
+from trayline.sources.sinks import write_snapshot
+from trayline.sources.tables import TableSet, path_exists, table_path
 from trayline.streaming.sources import batch_writer, committed_batches, read_committed, run_until_caught_up
 
 
@@ -132,21 +133,43 @@ def throttle_report(partials: DataFrame, limit: int = 10) -> DataFrame:
 
 # ------------------------------------------------------------ batch replays
 
+def holds_full_state(spark: SparkSession, folder: str) -> bool:
+    return all(path_exists(spark, f"{table_path(folder, t)}/_SUCCESS") for t in STATE_TABLES)
+
+
 def layered_tables(spark: SparkSession, initial_dir: str, root: str) -> TableSet:
-    """The state after the committed batches, each batch's folder layered on the one before."""
-    state = TableSet(spark, initial_dir)
-    for _, folder in committed_batches(spark, root):
+    """The state after the committed batches, each batch's folder layered on the one before.
+
+    Layering starts at the latest batch that wrote a full snapshot, so the
+    chain a reader follows stays short however long the stream runs.
+    """
+    folders = [f for _, f in committed_batches(spark, root)]
+    start, state = 0, TableSet(spark, initial_dir)
+    for i in range(len(folders) - 1, -1, -1):
+        if holds_full_state(spark, folders[i]):
+            start, state = i + 1, TableSet(spark, folders[i])
+            break
+    for folder in folders[start:]:
         state = TableSet(spark, folder, fallback=state)
     return state
 
 
 def replay(spark: SparkSession, stream: DataFrame, command_table: str, initial_dir: str, root: str,
-           batch_rules: Callable[[TableSet, str], object]) -> None:
-    """Run ``batch_rules`` on each micro-batch against the state the previous batches left."""
+           batch_rules: Callable[[TableSet, str], object], compact_every: int = 20) -> None:
+    """Run ``batch_rules`` on each micro-batch against the state the previous batches left.
+
+    Every ``compact_every`` batches the batch folder also receives a full
+    snapshot of the state tables, which later batches start from.
+    """
 
     def step(batch: DataFrame, batch_id: int, folder: str) -> None:
         state = layered_tables(spark, initial_dir, f"{root}/batches")
         batch_rules(state.with_tables(**{command_table: batch}), folder)
+        if (batch_id + 1) % compact_every == 0:
+            after = TableSet(spark, folder, fallback=state)
+            for table in STATE_TABLES:
+                if not path_exists(spark, table_path(folder, table)):
+                    write_snapshot(after[table], folder, table)
 
     run_until_caught_up(stream.dropDuplicates(["seq"]), batch_writer(f"{root}/batches", step),
                         f"{root}/checkpoint")
