@@ -115,7 +115,7 @@ def test_free_coffee_with_fifty_points(spark, base):
     assert {r["total"] for r in priced} == {D("11.00")}
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     checkout_batch(base.with_tables(checkout_requests=reqs, students=students), out, as_of=AS_OF)
-    s3 = TableSet(spark, out).students.where("id = 3").first()
+    s3 = TableSet(spark, out, fallback=base.with_tables(students=students)).students.where("id = 3").first()
     assert (s3["wallet_balance"], s3["points"]) == (D("89.00"), D("0.00"))
 
 
@@ -123,7 +123,7 @@ def status_run(spark, base, changes):
     df = spark.createDataFrame([(s, AS_OF, o, st) for s, o, st in changes], SCHEMAS["status_changes"])
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     r = status_change_batch(base.with_tables(status_changes=df), out)
-    return r, TableSet(spark, out)
+    return r, TableSet(spark, out, fallback=base)
 
 
 def test_preparing_consumes_stock(spark, base):

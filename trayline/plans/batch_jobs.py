@@ -25,7 +25,7 @@ from trayline.operators import status as ST
 from trayline.functions.sequences import range_bounds
 from trayline.plans.order_jobs import tables
 from trayline.session import new_run_dir
-from trayline.sources.sinks import append_snapshot, write_rows, write_snapshot
+from trayline.sources.sinks import append_snapshot, update_snapshot, write_rows, write_snapshot
 from trayline.sources.tables import TableSet
 
 
@@ -51,10 +51,10 @@ def checkout_batch(t: TableSet, out_dir: str, as_of: dt.datetime | str | None =
         F.col("order_id").alias("id"), "order_code", "student_codigo", "student_name", "total", "status",
         "order_date", "created_at"), out_dir, "meal_orders")
     append_snapshot(new_lines.select(*t.order_lines.columns), out_dir, "order_lines")
-    write_snapshot(done["students"], out_dir, "students")
+    update_snapshot(done["students"], new_orders.select("student_id"), out_dir, "students")
     write_rows(verdicts.where(F.col("verdict") != "accepted"), out_dir, "rejected")
     write_rows(CH.nested_new_orders(new_orders, new_lines), out_dir, "new_order_events")
-    balances = TableSet(t.spark, out_dir).students.select(
+    balances = TableSet(t.spark, out_dir, fallback=t).students.select(
         F.col("id").alias("student_id"), "wallet_balance", "points")
     write_rows(new_orders.select("seq", "student_id").join(balances, "student_id")
                .withColumn("kind", F.lit("checkout")), out_dir, "wallet_events")
@@ -127,9 +127,10 @@ def status_change_batch(t: TableSet, out_dir: str) -> dict[str, DataFrame]:
     refunds = write_rows(ST.refund_movements(moves, t.meal_orders, t.order_lines, t.products, t.students,
                                              bounds), out_dir, "refunds")
     per_student = ST.refund_cancellations(refunds)
-    write_snapshot(ST.apply_refunds(t.students, per_student), out_dir, "students")
-    write_snapshot(ST.apply_statuses(t.meal_orders, ST.final_statuses(moves)), out_dir, "meal_orders")
-    new_state = TableSet(t.spark, out_dir)
+    update_snapshot(ST.apply_refunds(t.students, per_student), refunds.select("student_id"), out_dir, "students")
+    update_snapshot(ST.apply_statuses(t.meal_orders, ST.final_statuses(moves)), moves.select("order_id"),
+                    out_dir, "meal_orders")
+    new_state = TableSet(t.spark, out_dir, fallback=t)
     stock_moved = moves.where(F.col("consume") | F.col("restore")).limit(1).count() > 0
     if stock_moved:
         avail = I.product_availability(t.products, t.recipes, new_state.ingredients)
@@ -164,7 +165,7 @@ def apply_status_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     out = new_run_dir(spark, "apply_status_changes")
     status_change_batch(t, out)
-    return TableSet(spark, out).meal_orders
+    return TableSet(spark, out, fallback=t).meal_orders
 
 
 def stock_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,9 +206,12 @@ def admin_command_batch(t: TableSet, out_dir: str) -> DataFrame:
     cmds = write_rows(t.commands("admin_commands"), out_dir, "commands")
     spark = t.spark
     _, students, _ = A.recharge_wallets(t.students, cmds)
-    recharge_v = A.recharge_verdicts(t.students, cmds).select("seq", "route", "reason")
+    recharge_all = A.recharge_verdicts(t.students, cmds)
+    recharge_v = recharge_all.select("seq", "route", "reason")
     unblock_v, students = A.unblock_students(students, cmds)
-    write_snapshot(students, out_dir, "students")
+    touched = (recharge_all.where(F.col("reason").isNull()).select("student_id")
+               .unionByName(unblock_v.where(F.col("accepted")).select("student_id")))
+    update_snapshot(students, touched, out_dir, "students")
     _, products, toggle_rej = C.toggle_products(t.products, cmds)
     _, products, stars_rej = C.set_product_stars(products, cmds)
     _, products, describe_rej = C.backfill_products(products, cmds)

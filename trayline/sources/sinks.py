@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trayline.sources.schemas import SCHEMAS
-from trayline.sources.tables import append_path, load_table, table_path
+from trayline.sources.tables import append_path, load_table, table_path, update_path
 
 
 def write_snapshot(df: DataFrame, out_dir: str, table: str) -> str:
@@ -37,6 +37,22 @@ def append_snapshot(df: DataFrame, out_dir: str, table: str) -> str:
     return path
 
 
+def update_snapshot(df: DataFrame, changed_ids: DataFrame, out_dir: str, table: str) -> str:
+    """Write the new versions of the rows whose id is in ``changed_ids``.
+
+    The new snapshot is the previous one with these rows replaced (merged on
+    read by id), so a batch that touches a few accounts or orders writes only
+    those rows.
+    """
+    path = update_path(out_dir, table)
+    declared = SCHEMAS[table]
+    ids = changed_ids.select(changed_ids.columns[0]).toDF("id").distinct()
+    rows = df.join(ids, "id", "left_semi")
+    rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in declared.fields]) \
+        .write.mode("errorifexists").parquet(path)
+    return path
+
+
 def replace_table(df: DataFrame, out_dir: str, table: str) -> DataFrame:
     """Replace a table's content with ``df`` as a new snapshot and read it back.
 
