@@ -89,7 +89,7 @@ def floored_running_sums(df: DataFrame, key: str | Sequence[str], order_cols: Se
     """Several running values per ``key`` sharing one split into ranges.
 
     Each spec is (delta, floor_step, start, out): the value is
-    x = max(0, x + d) on floor steps and x + d otherwise, starting from
+    x = max(0, x + d) on floor steps and x + d otherwise (a null d counts as 0), starting from
     ``start`` (the same non-null value on every row of a key).  With prefix
     sums S (S0 = start), the value after step n is
     S_n - min(0, min of S_k over floor steps k <= n).
@@ -113,7 +113,8 @@ def floored_running_sums(df: DataFrame, key: str | Sequence[str], order_cols: Se
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     aggs = []
     for i, (delta, floor_step, start, _) in enumerate(specs):
-        d = F.col(delta).cast("decimal(38,2)")
+        # A step of unknown size moves nothing.
+        d = F.coalesce(F.col(delta).cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)"))
         m = (m.withColumn(f"_p{i}", F.sum(d).over(local))
              .withColumn(f"_m{i}", F.min(F.when(F.col(floor_step), F.col(f"_p{i}"))).over(local)))
         aggs += [F.sum(d).alias(f"_d{i}"), F.min(F.when(F.col(floor_step), F.col(f"_p{i}"))).alias(f"_mp{i}"),
