@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,10 +48,15 @@ def work_dir(spark: SparkSession) -> str:
 
     Snapshots, stream checkpoints and cut lineages all go below it, so that a
     lost executor never takes the only copy of an intermediate result with it.
+    Only a local session, whose executors share the machine's disk, gets a
+    temporary folder when none is set.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
