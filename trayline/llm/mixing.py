@@ -135,7 +135,7 @@ def mix_plan(sized: DataFrame, folder: str, weights: Sequence[float] = (3, 1, 2)
     slices = (slices.withColumn("upto", F.expr("sum(n) OVER (PARTITION BY source_key, size ORDER BY slice)"))
               .where("upto >= extra AND upto - n < extra").select(*group, "slice", (F.col("extra") - F.col("upto") + F.col("n")).alias("nth")))
     cut = (cut.join(slices, [*group, "slice"])
-           .withColumn("rank", F.expr("row_number() OVER (PARTITION BY source_key, size ORDER BY number, doc_id)"))
+           .withColumn("rank", F.expr("row_number() OVER (PARTITION BY source_key, size, slice ORDER BY number, doc_id)"))
            .where("rank = nth").select(*group, F.col("number").alias("cut"), F.col("doc_id").alias("cut_id")))
     return stored(plan.drop("n", "extra").join(cut, group, "left"), folder, "plan")
 

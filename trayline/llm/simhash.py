@@ -33,16 +33,21 @@ _SEED = 42
 _HALF = np.uint64((1 << 31) - 1)
 
 
-def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
-    """SimHash of the lower-cased word shingles, repeats included; 0 without words."""
+def shingle_hashes(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """XXH64 of every run of lower-cased words, repeats included; a shorter text is one run, none without words."""
     words = (text or b"").lower().split()
     if not words:
-        return 0
+        return np.empty(0, dtype="<u8")
     if len(words) <= shingle_words:
         shingles = [b" ".join(words)]
     else:
         shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle_words))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), dtype="<u8")
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), dtype="<u8")
+
+
+def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
+    """SimHash of a text's shingles: a bit is 1 if set in over half of their hashes; 0 without words."""
+    hashes = shingle_hashes(text, shingle_words)
     ones = np.zeros(64, dtype=np.int64)
     for at in range(0, len(hashes), 1 << 15):
         bits = np.unpackbits(hashes[at:at + (1 << 15)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
@@ -196,8 +201,7 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = SHINGLE_W
     found = smallest_reachable(fingerprint_links(prints, folder, max_bits), folder)
     first = prints.groupBy("print").agg(F.min(key).alias("first"))
     linked = first.join(found.withColumnRenamed("node", "print"), "print", "left")
-    group = F.coalesce("component", "print")
-    classes = linked.withColumn("group", group)
+    classes = linked.select("print", "first", F.coalesce("component", "print").alias("group"))
     smallest = classes.groupBy("group").agg(F.min("first").alias("component"))
-    return (prints.join(classes.select("print", "group"), "print").join(smallest, "group")
-            .select(key, "print", "component"))
+    named = classes.join(smallest, "group").select("print", "component")    # a row per fingerprint, however many documents
+    return prints.join(named, "print").select(key, "print", "component")

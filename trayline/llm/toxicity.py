@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.llm.common import bounded_sample, small_batches, stored
+from trayline.llm.simhash import shingle_hashes
 
 BLOCK = 64
 _STEMS = range(4, 9)
@@ -139,6 +140,23 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-(self.slope * vote + self.offset))), evidence
 
 
+def one_of_each(examples: DataFrame, key: str, text: str) -> DataFrame:
+    """One example of each group of copies, so that no text's words count many times.
+
+    Copies, even edited ones, nearly always share their smallest shingle hash;
+    the example with the smallest id stands for all that do.
+    """
+
+    @F.arrow_udf("bigint")
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            hashes = (shingle_hashes(t) for t in texts.cast(pa.binary()).to_pylist())
+            yield pa.array([int(h.min() >> 1) if len(h) else 0 for h in hashes], pa.int64())
+
+    rows = examples.select(sketch(F.col(text)).alias("sketch"), F.struct(*examples.columns).alias("example"))
+    return rows.groupBy("sketch").agg(F.min_by("example", f"example.{key}").alias("example")).select("example.*")
+
+
 def telling_terms(examples: DataFrame, limit: int, folder: str, text: str = "text", toxic: str = "toxic") -> list[bytes]:
     """Terms whose presence goes with toxic or with harmless examples, strongest first.
 
@@ -179,15 +197,15 @@ def telling_terms(examples: DataFrame, limit: int, folder: str, text: str = "tex
 
 def fit_toxicity(labelled: DataFrame, folder: str, max_examples: int = 8_000, max_terms: int = 5_000,
                  neighbours: int = 15, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """Index about ``max_examples`` labelled texts (all, if there are fewer).
+    """Index about ``max_examples`` labelled texts (all, if there are fewer), copies only once.
 
     ``toxic`` is 0 or 1; rows where it is null are left out.  Without examples
     of both kinds, every text gets the share seen (0 without any example).
     """
     spark = labelled.sparkSession
     small_batches(spark)
-    examples = stored(bounded_sample(labelled.where(F.col(toxic).isNotNull()), max_examples, key)
-                      .select(F.col(key), F.col(text), F.col(toxic).cast("long").alias(toxic)), folder, "examples")
+    sample = bounded_sample(labelled.where(F.col(toxic).isNotNull()), max_examples, key)
+    examples = stored(one_of_each(sample.select(key, text, F.col(toxic).cast("long").alias(toxic)), key, text), folder, "examples")
     vocabulary = {t: i for i, t in enumerate(telling_terms(examples, max_terms, folder, text, toxic))}
 
     def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +219,7 @@ def fit_toxicity(labelled: DataFrame, folder: str, max_examples: int = 8_000, ma
     rows = (examples.select(F.col(key).cast("long"), text, toxic)
             .mapInArrow(term_counts, "id long, toxic long, terms array<int>, counts array<int>").toPandas().sort_values("id"))
     y = rows["toxic"].to_numpy(dtype=np.float64)
-    counts = [dict(zip(t.tolist(), c.tolist())) for t, c in zip(rows["terms"], rows["counts"])]
+    counts = [dict(zip(map(int, t), map(int, c))) for t, c in zip(rows["terms"], rows["counts"])]
     base = float(y.mean()) if len(y) else 0.0
     has = np.array([bool(c) for c in counts], dtype=bool)
     if not has.any():
