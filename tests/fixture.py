@@ -1,5 +1,5 @@
-"""A small cafeteria written to a scratch folder: five accounts, ten products,
-sixteen stock items, five orders.  Names and addresses are made up for the tests.
+"""A small cafeteria written to a scratch folder: six accounts, seven products,
+ten stock items, six orders.  All of it is made up for the tests.
 """
 
 from __future__ import annotations
@@ -26,48 +26,47 @@ def ts(delta: dt.timedelta) -> dt.datetime:
 
 
 STUDENTS = [
-    (n, code(n), f"Estudiante Prueba {n}", n == 5, 2 if n == 4 else 0, n == 4, 0, 0, None,
-     ts(dt.timedelta(days=30)), D("0.00") if n == 5 else D("100.00"), D("0.00"), D("0.00"))
-    for n in range(1, 6)
+    (n, code(n), f"Cuenta de Prueba {n}", n == 6, 1 if n == 4 else 0, n == 4, 0, 0, None,
+     ts(dt.timedelta(days=45)), D("0.00") if n == 6 else D("60.00"), D("0.00"), D("0.00"))
+    for n in range(1, 7)
 ]
 
-# (code, name, category, price, recipe as (ingredient, qty))
+# (code, name, category, price, recipe as (ingredient, qty)); p05 is the reward product
 MENU = [
-    ("p01", "Chicken sandwich", "sandwiches", "5.50", [(1, 100), (2, 2), (3, 15), (4, 20)]),
-    ("p02", "Ham sandwich", "sandwiches", "5.00", [(2, 2), (3, 15), (5, 2), (6, 2)]),
-    ("p03", "Vegetable sandwich", "sandwiches", "4.50", [(2, 2), (3, 15), (4, 20), (7, 40), (8, 30)]),
-    ("p04", "Tuna sandwich", "sandwiches", "5.00", [(2, 2), (4, 20), (9, 80)]),
-    ("p05", "Coffee", "bebidas", "3.00", [(10, 15)]),
-    ("p06", "Orange juice", "bebidas", "3.50", [(11, 4)]),
-    ("p07", "Water", "bebidas", "1.50", [(12, 1)]),
-    ("p08", "Pasty", "snacks", "2.50", [(13, 1)]),
-    ("p09", "Biscuit", "snacks", "2.00", [(14, 1)]),
-    ("p10", "Yoghurt", "snacks", "3.50", [(15, 200), (16, 30)]),
+    ("p01", "Lentil soup", "platos", "4.20", [(1, 150), (2, 1)]),
+    ("p02", "Cheese toastie", "sandwiches", "3.80", [(3, 2), (4, 45)]),
+    ("p03", "Falafel wrap", "sandwiches", "5.60", [(5, 1), (6, 90)]),
+    ("p04", "Fruit bowl", "postres", "2.70", [(7, 160)]),
+    ("p05", "Filter coffee", "bebidas", "1.90", [(8, 18)]),
+    ("p06", "Mint tea", "bebidas", "1.40", [(9, 3)]),
+    ("p07", "Corn cake", "postres", "2.20", [(4, 10), (10, 1)]),
 ]
-PRODUCTS = [(i + 1, c, n, cat, D(p), "🍽", c != "p04", cat == "sandwiches", None, None, 0)
+PRODUCTS = [(i + 1, c, n, cat, D(p), "🍽", c != "p03", cat == "sandwiches", None, None, 0)
             for i, (c, n, cat, p, _) in enumerate(MENU)]
 RECIPES = []
 for c, _, _, _, recipe in MENU:
     for ing, q in recipe:
         RECIPES.append((len(RECIPES) + 1, c, ing, q))
 
-STOCK = [2000, 50, 1000, 1000, 80, 80, 800, 500, 1500, 1000, 40, 30, 20, 25, 3000, 800]
-THRESHOLD = [500, 10, 200, 200, 20, 20, 150, 100, 300, 200, 10, 8, 5, 5, 600, 150]
-INGREDIENTS = [(i + 1, f"Insumo {i + 1}", STOCK[i], "unidades", THRESHOLD[i]) for i in range(16)]
+# (name, stock, alert threshold)
+INGREDIENTS = [(i + 1, name, stock, "unidades", threshold) for i, (name, stock, threshold) in enumerate([
+    ("lentils", 3300, 400), ("bay leaf", 45, 6), ("sliced bread", 24, 4), ("cheese", 560, 90), ("flatbread", 16, 3),
+    ("chickpeas", 1250, 200), ("mixed fruit", 2100, 300), ("ground coffee", 540, 60), ("mint", 27, 5), ("corn cob", 9, 2)])]
 
 PRICE = {c: D(p) for c, _, _, p, _ in MENU}
 # (id, code, student, status, created, lines)
 ORDERS = [
-    (1, "#042", 1, "pending", ts(dt.timedelta(minutes=5)), [("p01", 1), ("p05", 1)]),
-    (2, "#041", 2, "ready", ts(dt.timedelta(minutes=10)), [("p02", 2), ("p07", 1)]),
-    (3, "#038", 1, "delivered", ts(dt.timedelta(days=2)), [("p01", 1), ("p05", 1)]),
-    (4, "#039", 2, "delivered", ts(dt.timedelta(days=1)), [("p01", 2)]),
-    (5, "#040", 1, "delivered", ts(dt.timedelta(days=3)), [("p02", 1), ("p06", 1)]),
+    (1, "#108", 2, "pending", ts(dt.timedelta(minutes=7)), [("p02", 2), ("p06", 1)]),
+    (2, "#107", 3, "ready", ts(dt.timedelta(minutes=19)), [("p04", 1), ("p07", 3)]),
+    (3, "#101", 2, "delivered", ts(dt.timedelta(days=4)), [("p02", 1), ("p05", 2)]),
+    (4, "#104", 3, "delivered", ts(dt.timedelta(days=1)), [("p05", 4)]),
+    (5, "#103", 1, "delivered", ts(dt.timedelta(days=2)), [("p01", 2)]),
+    (6, "#099", 1, "noshow", ts(dt.timedelta(days=6)), [("p03", 1)]),
 ]
 MEAL_ORDERS, ORDER_LINES = [], []
 for oid, oc, sid, st, created, lines in ORDERS:
     total = sum(PRICE[p] * q for p, q in lines)
-    MEAL_ORDERS.append((oid, oc, code(sid), f"Estudiante Prueba {sid}", total, st, created.date(), created))
+    MEAL_ORDERS.append((oid, oc, code(sid), f"Cuenta de Prueba {sid}", total, st, created.date(), created))
     for p, q in lines:
         ORDER_LINES.append((len(ORDER_LINES) + 1, oid, p, dict((m[0], m[1]) for m in MENU)[p], "🍽", q,
                             PRICE[p], PRICE[p] * q))

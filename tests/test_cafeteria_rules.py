@@ -16,6 +16,9 @@ from trayline.operators import checkout as CH
 from trayline.operators import inventory as I
 from trayline.operators import orders as O
 from trayline.operators import sales as S
+from trayline.operators.carts import cart_totals
+from trayline.operators.quality import constraint_violations
+from trayline.operators.stock_admin import replace_recipes
 from trayline.plans.batch_jobs import checkout_batch, status_change_batch
 from trayline.sources.schemas import SCHEMAS
 from trayline.sources.tables import TableSet
@@ -29,7 +32,7 @@ def base(spark):
 def test_ranking_and_count_default_range(base):
     rows = S.top_products(base.meal_orders, base.order_lines, as_of=AS_OF).collect()
     assert [(r["rank"], r["product_code"], r["units"], r["revenue"]) for r in rows] == [
-        (1, "p01", 3, D("16.50")), (2, "p02", 1, D("5.00")), (3, "p05", 1, D("3.00"))]
+        (1, "p05", 6, D("11.40")), (2, "p01", 2, D("8.40")), (3, "p02", 1, D("3.80"))]
     c = S.delivered_count(base.meal_orders, as_of=AS_OF).first()
     assert c["delivered_orders"] == 3 and c["from_date"] == dt.date(2026, 6, 8)
     with pytest.raises(ValueError):
@@ -38,26 +41,26 @@ def test_ranking_and_count_default_range(base):
 
 def test_boards_and_counts(base):
     counts = O.status_counts(base.meal_orders).first().asDict()
-    assert counts == {"pending": 1, "ready": 1, "delivered": 3, "noshow": 0}
+    assert counts == {"pending": 1, "ready": 1, "delivered": 3, "noshow": 1}
     q = {r["order_code"]: (r["minutes_waited"], r["urgency"]) for r in O.kitchen_queue(base.meal_orders, AS_OF).collect()}
-    assert q == {"#042": (5, "medium"), "#041": (10, None)}
+    assert q == {"#108": (7, "medium"), "#107": (19, None)}
     listed = [r["order_code"] for r in O.list_orders(base.meal_orders, base.order_lines).orderBy("position").collect()]
-    assert listed == ["#042", "#041", "#039", "#038", "#040"]
+    assert listed == ["#108", "#107", "#104", "#103", "#101", "#099"]
     board = O.ready_board(base.meal_orders, base.order_lines).collect()
-    assert [r["order_code"] for r in board] == ["#041"]
+    assert [r["order_code"] for r in board] == ["#107"]
 
 
-def test_availability_recompute_turns_tuna_on(base):
+def test_availability_recompute_turns_the_wrap_on(base):
     before = I.product_availability(base.products, base.recipes, base.ingredients)
-    assert before.where("old").count() == 9
-    assert before.where("available").count() == 10
-    assert [r["product_code"] for r in before.where("changed").collect()] == ["p04"]
+    assert before.where("old").count() == 6
+    assert before.where("available").count() == 7
+    assert [r["product_code"] for r in before.where("changed").collect()] == ["p03"]
 
 
 def test_recipe_explosion(spark, base):
-    reqs = spark.createDataFrame([request(1, 1, 3, [("p01", 2), ("p05", 1)])], base.checkout_requests.schema)
+    reqs = spark.createDataFrame([request(1, 1, 3, [("p02", 3), ("p07", 1)])], base.checkout_requests.schema)
     got = {r["ingredient_id"]: r["required"] for r in I.ingredient_demand(reqs, base.recipes).collect()}
-    assert got == {1: 200, 2: 4, 3: 30, 4: 40, 10: 15}
+    assert got == {3: 6, 4: 145, 10: 1}
 
 
 def verdicts(spark, base, reqs, students=None):
@@ -69,54 +72,54 @@ def verdicts(spark, base, reqs, students=None):
 
 def test_checkout_verdicts(spark, base):
     got = verdicts(spark, base, [
-        request(1, 1, 1, [("p09", 1)]),
-        request(2, 2, 3, [("p04", 1)]),
-        request(3, 3, 4, [("p01", 13), ("p02", 13)]),
-        request(4, 4, 4, [("p01", 19)]),
+        request(1, 1, 2, [("p06", 1)]),
+        request(2, 2, 1, [("p03", 1)]),
+        request(3, 3, 4, [("p02", 11), ("p07", 8)]),      # cheese: 495 + 80 of 560
+        request(4, 4, 4, [("p01", 15)]),                  # 63.00 of 60.00
         request(5, 5, None, [("p01", 1)]),
         request(6, 6, "nadie@campus.example.edu", [("p01", 1)]),
-        request(7, 7, 2, []),
+        request(7, 7, 3, []),
     ])
-    assert got == {1: ("active_order", "#042"), 2: ("out_of_stock", None),
+    assert got == {1: ("active_order", "#108"), 2: ("out_of_stock", None),
                    3: ("insufficient_ingredients", None), 4: ("insufficient_funds", None),
                    5: ("incomplete", None), 6: ("unknown_student", None), 7: ("incomplete", None)}
 
 
 def test_first_passing_request_wins(spark, base):
     got = verdicts(spark, base, [
-        request(10, 1, 3, [("p04", 1)]),
-        request(20, 2, 3, [("p09", 1)]),
-        request(30, 3, 3, [("p07", 1)]),
-        request(40, 4, 4, [("p06", 10)]),
+        request(10, 1, 1, [("p03", 1)]),
+        request(20, 2, 1, [("p04", 1)]),
+        request(30, 3, 1, [("p07", 1)]),
+        request(40, 4, 4, [("p06", 8)]),
     ])
     assert got == {1: ("out_of_stock", None), 2: ("accepted", None), 3: ("active_order", None),
                    4: ("accepted", None)}
 
 
 def test_commit_charges_wallet_and_numbers_order(spark, base):
-    reqs = spark.createDataFrame([request(1, 1, 3, [("p01", 2), ("p05", 1)])], base.checkout_requests.schema)
+    reqs = spark.createDataFrame([request(1, 1, 1, [("p02", 2), ("p05", 1)])], base.checkout_requests.schema)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     r = checkout_batch(base.with_tables(checkout_requests=reqs), out, as_of=AS_OF)
     res = r["result"].first()
-    assert (res["verdict"], res["order_code"], res["total"]) == ("accepted", "#043", D("14.00"))
+    assert (res["verdict"], res["order_code"], res["total"]) == ("accepted", "#109", D("9.50"))
     after = TableSet(spark, out, fallback=base)
-    s3 = after.students.where("id = 3").first()
-    assert s3["wallet_balance"] == D("86.00") and s3["total_spent"] == D("14.00")
-    assert after.meal_orders.count() == 6 and after.order_lines.count() == 11
-    new = after.meal_orders.where("order_code = '#043'").first()
-    assert new["id"] == 6 and new["status"] == "pending" and new["order_date"] == AS_OF.date()
+    s1 = after.students.where("id = 1").first()
+    assert s1["wallet_balance"] == D("50.50") and s1["total_spent"] == D("9.50")
+    assert after.meal_orders.count() == 7 and after.order_lines.count() == 11
+    new = after.meal_orders.where("order_code = '#109'").first()
+    assert new["id"] == 7 and new["status"] == "pending" and new["order_date"] == AS_OF.date()
 
 
 def test_free_coffee_with_fifty_points(spark, base):
-    students = base.students.withColumn("points", F.when(F.col("id") == 3, F.lit(D("50.00"))).otherwise(F.col("points")))
-    reqs = spark.createDataFrame([request(1, 1, 3, [("p01", 2), ("p05", 1)])], base.checkout_requests.schema)
+    students = base.students.withColumn("points", F.when(F.col("id") == 1, F.lit(D("50.00"))).otherwise(F.col("points")))
+    reqs = spark.createDataFrame([request(1, 1, 1, [("p02", 2), ("p05", 1)])], base.checkout_requests.schema)
     priced = CH.price_requests(reqs, base.products, students).collect()
-    assert {r["product_code"]: r["subtotal"] for r in priced} == {"p01": D("11.00"), "p05": D("0.00")}
-    assert {r["total"] for r in priced} == {D("11.00")}
+    assert {r["product_code"]: r["subtotal"] for r in priced} == {"p02": D("7.60"), "p05": D("0.00")}
+    assert {r["total"] for r in priced} == {D("7.60")}
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     checkout_batch(base.with_tables(checkout_requests=reqs, students=students), out, as_of=AS_OF)
-    s3 = TableSet(spark, out, fallback=base.with_tables(students=students)).students.where("id = 3").first()
-    assert (s3["wallet_balance"], s3["points"]) == (D("89.00"), D("0.00"))
+    s1 = TableSet(spark, out, fallback=base.with_tables(students=students)).students.where("id = 1").first()
+    assert (s1["wallet_balance"], s1["points"]) == (D("52.40"), D("0.00"))
 
 
 def status_run(spark, base, changes):
@@ -129,31 +132,31 @@ def status_run(spark, base, changes):
 def test_preparing_consumes_stock(spark, base):
     _, new = status_run(spark, base, [(1, 1, "preparing")])
     stock = {r["id"]: r["stock"] for r in new.ingredients.collect()}
-    assert (stock[1], stock[2], stock[3], stock[4], stock[10]) == (1900, 48, 985, 980, 985)
+    assert (stock[3], stock[4], stock[9]) == (20, 470, 24)
     assert spark.read.parquet(f"{new.root}/low_stock_events.parquet").count() == 0
 
 
 def test_cancel_restores_and_refunds_once_per_move(spark, base):
     _, new = status_run(spark, base, [(1, 2, "cancelled")])
     stock = {r["id"]: r["stock"] for r in new.ingredients.collect()}
-    assert (stock[2], stock[3], stock[5], stock[6], stock[12]) == (54, 1030, 84, 84, 31)
-    assert new.students.where("id = 2").first()["wallet_balance"] == D("111.50")
+    assert (stock[4], stock[7], stock[10]) == (590, 2260, 12)
+    assert new.students.where("id = 3").first()["wallet_balance"] == D("69.30")
     _, twice = status_run(spark, base, [(1, 2, "cancelled"), (2, 2, "cancelled")])
-    assert twice.students.where("id = 2").first()["wallet_balance"] == D("123.00")
-    assert {r["id"]: r["stock"] for r in twice.ingredients.collect()}[2] == 54
+    assert twice.students.where("id = 3").first()["wallet_balance"] == D("78.60")
+    assert {r["id"]: r["stock"] for r in twice.ingredients.collect()}[10] == 12
 
 
 def test_consumption_floors_at_zero_and_alerts_every_time(spark, base):
-    reqs = [request(1, 1, 3, [("p06", 10)]), request(2, 2, 4, [("p06", 10)])]
+    reqs = [request(1, 1, 1, [("p06", 8)]), request(2, 2, 4, [("p06", 8)])]
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     checkout_batch(base.with_tables(checkout_requests=spark.createDataFrame(reqs, base.checkout_requests.schema)),
                    out, as_of=AS_OF)
     after = TableSet(spark, out, fallback=base)
-    new_ids = [r["id"] for r in after.meal_orders.where("id > 5").orderBy("id").collect()]
+    new_ids = [r["id"] for r in after.meal_orders.where("id > 6").orderBy("id").collect()]
     r, new = status_run(spark, after, [(10, new_ids[0], "preparing"), (11, new_ids[1], "preparing")])
-    ledger = [r2["stock_after"] for r2 in r["ledger"].where("ingredient_id = 11").orderBy("seq").collect()]
-    assert ledger == [0, 0]
-    assert spark.read.parquet(f"{new.root}/low_stock_events.parquet").where("ingredient_id = 11").count() == 2
+    ledger = [r2["stock_after"] for r2 in r["ledger"].where("ingredient_id = 9").orderBy("seq").collect()]
+    assert ledger == [3, 0]
+    assert spark.read.parquet(f"{new.root}/low_stock_events.parquet").where("ingredient_id = 9").count() == 2
     assert new.products.where("product_code = 'p06'").first()["available"] is False
 
 
@@ -187,3 +190,57 @@ def test_lookup_ignores_case_and_lowest_id_wins(spark, base):
     keys = spark.createDataFrame([(code(1).upper(),), ("x@y",)], "k string")
     got = {r["key"]: (r["found"], r["student_id"]) for r in A.lookup_students(keys, students).collect()}
     assert got == {code(1).upper(): (True, 1), "x@y": (False, None)}
+
+
+def test_unfinished_snapshots_are_ignored(spark, base):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base.recipes.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/recipes.parquet")
+    assert TableSet(spark, out, fallback=base).recipes.count() == base.recipes.count()
+
+
+def test_reward_line_without_quantity_reduces_nothing(spark, base):
+    students = base.students.withColumn("points", F.lit(D("50.00")))
+    wallet = students.withColumn("wallet_balance", F.lit(D("3.00")))
+    got = verdicts(spark, base, [request(1, 1, 1, [("p02", 1), ("p05", None)])], wallet)
+    assert got == {1: ("insufficient_funds", None)}           # 3.80 is due, not 1.90
+
+
+def test_long_recipe_codes_are_violations(spark, base):
+    recipes = base.recipes.withColumn("product_code", F.when(F.col("id") == 1, F.lit("p0123456789")).otherwise(F.col("product_code")))
+    found = constraint_violations(base.with_tables(recipes=recipes)).where("rule = 'product_code:length'").collect()
+    assert [(r["table_name"], r["row_id"]) for r in found] == [("recipes", 1)]
+
+
+def command(seq, route, **fields):
+    names = SCHEMAS["admin_commands"].fieldNames()
+    return tuple({"seq": seq, "ts": AS_OF, "route": route, **fields}.get(n) for n in names)
+
+
+def test_each_recharge_has_its_event(spark, base):
+    log = spark.createDataFrame([command(1, "recharge", student_id=1, amount=D("5.00")), command(2, "recharge", student_id=1, amount=D("2.50")),
+                                 command(3, "recharge", student_id=1, amount=D("-1.00"))], SCHEMAS["admin_commands"])
+    events = A.recharge_events(base.students, log).orderBy("seq").collect()
+    assert [(e["seq"], e["wallet_balance"]) for e in events] == [(1, D("65.00")), (2, D("67.50"))]
+
+
+def test_recipe_edits_replace_whole_recipes(spark, base):
+    log = spark.createDataFrame([
+        command(1, "recipe", product_code="p01", recipe_items=[(2, 4), (None, 1), (7, 0)]),      # bad lines are skipped
+        command(2, "recipe", product_code="p02", recipe_items=[(3, 1), (3, 2)]),                 # repeated ingredient
+        command(3, "recipe", product_code="p04", recipe_items=[(99, 1)]),                        # unknown ingredient
+        command(4, "recipe", product_code="p06", recipe_items=[]),
+    ], SCHEMAS["admin_commands"])
+    _, verdict, recipes = replace_recipes(base.recipes, base.products, base.ingredients, log)
+    assert {r["seq"]: r["reason"] for r in verdict.collect()} == {1: None, 2: "duplicate_ingredient", 3: "unknown_key", 4: None}
+    left = {(r["product_code"], r["ingredient_id"], r["qty_required"]) for r in recipes.collect()}
+    assert {x for x in left if x[0] == "p01"} == {("p01", 2, 4)} and not [x for x in left if x[0] == "p06"]
+    assert ("p02", 3, 2) in left and ("p04", 7, 160) in left
+
+
+def test_cart_totals(spark, base):
+    carts = spark.createDataFrame([(1, "p01", 1, 2), (1, "p06", 1, 1), (2, "p03", 2, 20), (3, "p99", 9, 1)],
+                                  "cart_id long, product_code string, student_id long, qty int")
+    got = {r["cart_id"]: (r["units"], r["amount"], r["sold_out"], r["covered"]) for r in cart_totals(carts, base.products, base.students).collect()}
+    assert got[1] == (3, D("9.80"), False, True)
+    assert got[2] == (20, D("112.00"), True, False)
+    assert got[3][2:] == (True, False)

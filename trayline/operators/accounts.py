@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trayline.functions.sequences import consecutive_numbers
 from trayline.functions.text import DEFAULT_DOMAINS, address_pattern, blank, code_key, ends_with_domain, js_trim
@@ -246,6 +247,18 @@ def recharge_wallets(students: DataFrame, admin_commands: DataFrame
     return res, updated, rejected
 
 
+def recharge_events(students: DataFrame, admin_commands: DataFrame) -> DataFrame:
+    """One wallet event per accepted top-up: (seq, student_id, amount, wallet_balance after it).
+
+    No top-up is negative, so balances are plain running sums in seq order.
+    """
+    accepted = recharge_verdicts(students, admin_commands).where(F.col("reason").isNull())
+    before = students.select(F.col("id").alias("student_id"), F.coalesce("wallet_balance", zero()).alias("_before"))
+    so_far = F.sum("amount").over(Window.partitionBy("student_id").orderBy("seq"))
+    return (accepted.select("seq", "student_id", "amount").join(before, "student_id")
+            .select("seq", "student_id", "amount", (F.col("_before") + so_far).cast(MONEY).alias("wallet_balance")))
+
+
 def export_students(students: DataFrame) -> DataFrame:
     """Account records in the client's camelCase form, null balances as 0.00."""
     return students.select("id", "codigo", "name", F.col("is_admin").alias("isAdmin"),

@@ -15,7 +15,7 @@ from trayline.functions.text import CATEGORY_LABELS, OTHER_CATEGORY_LABEL, blank
 from trayline.sources.tables import distinct_commands
 
 # Default description shown on a menu card without one.
-DEFAULT_DESCRIPTION = "Producto fresco preparado en la cafetería."
+DEFAULT_DESCRIPTION = "Pregunta en la barra qué lleva hoy."
 
 
 def list_products(products: DataFrame, category: str | None = None) -> DataFrame:

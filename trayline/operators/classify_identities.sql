@@ -1,4 +1,4 @@
--- Sign-in attempts (login, microsoft) classified against the accounts; admin address admin@campus.example.edu.
+-- Sign-in attempts (login, microsoft) classified against the accounts; admin address admin.cafeteria@campus.example.edu.
 WITH a AS (
   SELECT *, regexp_replace(email, '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS t FROM auth_attempts WHERE route IN ('login', 'microsoft')
 ), n AS (
@@ -12,7 +12,7 @@ WITH a AS (
 )
 SELECT n.seq, n.route, CASE WHEN n.missing THEN NULL ELSE n.en END AS email_norm,
   CASE WHEN n.missing THEN 'missing'
-       WHEN n.route = 'login' AND n.en = 'admin@campus.example.edu' THEN 'admin'
+       WHEN n.route = 'login' AND n.en = 'admin.cafeteria@campus.example.edu' THEN 'admin'
        WHEN n.route = 'login' AND NOT regexp_full_match(n.en, 'e_[0-9]{9,10}[a-z]@(campus\.example\.edu|campus\.example\.ed)', 'i') THEN 'bad_format'
        WHEN n.route = 'microsoft' AND NOT (suffix(n.en, '@campus.example.edu') OR suffix(n.en, '@campus.example.ed')) THEN 'domain_invalid'
        WHEN acct.id IS NULL THEN 'not_registered'

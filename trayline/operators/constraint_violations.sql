@@ -31,6 +31,7 @@ UNION ALL SELECT 'order_lines', id, 'name:length' FROM order_lines WHERE length(
 UNION ALL SELECT 'order_lines', id, 'emoji:length' FROM order_lines WHERE length(emoji) > 10
 UNION ALL SELECT 'ingredients', id, 'name:length' FROM ingredients WHERE length(name) > 100
 UNION ALL SELECT 'ingredients', id, 'unit:length' FROM ingredients WHERE length(unit) > 20
+UNION ALL SELECT 'recipes', id, 'product_code:length' FROM recipes WHERE length(product_code) > 10
 UNION ALL SELECT 'students', id, 'wallet_balance:range' FROM students WHERE abs(wallet_balance) > 999999.99
 UNION ALL SELECT 'students', id, 'points:range' FROM students WHERE abs(points) > 999999.99
 UNION ALL SELECT 'students', id, 'total_spent:range' FROM students WHERE abs(total_spent) > 999999.99

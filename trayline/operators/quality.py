@@ -33,6 +33,7 @@ MAX_LENGTH = {
     "meal_orders": {"order_code": 10, "student_codigo": 100, "student_name": 100},
     "order_lines": {"product_code": 10, "name": 100, "emoji": 10},
     "ingredients": {"name": 100, "unit": 20},
+    "recipes": {"product_code": 10},
 }
 
 MONEY_COLUMNS = {
@@ -74,11 +75,6 @@ def check_rules() -> dict[str, dict[str, Column]]:
     }
 
 
-def _findings(df: DataFrame, table: str, rule: str, broken: Column) -> DataFrame:
-    return df.where(broken).select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
-                                   F.lit(rule).alias("rule"))
-
-
 def constraint_violations(tables: TableSet) -> DataFrame:
     """One row per (table_name, row_id, rule) broken in the six state tables."""
     parts: list[DataFrame] = []

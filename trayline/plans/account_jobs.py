@@ -10,7 +10,7 @@ from trayline.session import new_run_dir
 from trayline.sources.sinks import write_documents, write_rows, write_snapshot
 
 # Address of the configured administrator account.
-ADMIN_EMAIL = "admin@campus.example.edu"
+ADMIN_EMAIL = "admin.cafeteria@campus.example.edu"
 
 
 def student_directory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +57,7 @@ def recharge_wallets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "recharge_wallets")
     result, new_students, rejected = A.recharge_wallets(t.students, t.admin_commands)
     write_snapshot(new_students, out, "students")
+    write_rows(A.recharge_events(t.students, t.admin_commands), out, "wallet_events")
     write_rows(rejected, out, "rejected")
     return write_rows(result, out, "result")
 

@@ -47,11 +47,8 @@ def snapshot_migration(t: TableSet, out_dir: str) -> DataFrame:
 
     Idempotent: rerunning on the output yields the same snapshots.
     """
-    spark = t.spark
-    raw_students = spark.read.parquet(table_path(t.root, "students"))
-    raw_products = spark.read.parquet(table_path(t.root, "products"))
-    students = A.backfill_wallets(evolve_schema(raw_students, "students"))
-    products = evolve_schema(raw_products, "products")
+    students = A.backfill_wallets(evolve_schema(t.students, "students"))
+    products = evolve_schema(t.products, "products")
     _, products, rejected = C.backfill_products(products, t.admin_commands)
     frames = {"students": students, "products": products}
     counts = []

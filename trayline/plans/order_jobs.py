@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trayline.operators import orders as O
 from trayline.operators import sales as S
 from trayline.session import use_utc
+from trayline.sources.sinks import write_rows
 from trayline.sources.tables import TableSet
 
 
@@ -124,9 +125,10 @@ def reorder_carts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.reorder_carts(t.meal_orders, t.order_lines, t.products)
 
 
-def link_lines_by_code(lines: DataFrame, meal_orders: DataFrame) -> DataFrame:
-    """The linked lines of an import; ambiguous codes are left out."""
-    linked, _ = O.link_items(lines, meal_orders)
+def link_lines_by_code(lines: DataFrame, meal_orders: DataFrame, out_dir: str) -> DataFrame:
+    """The linked lines of an import; lines with ambiguous codes are reported in ``ambiguous`` of ``out_dir``."""
+    linked, ambiguous = O.link_items(lines, meal_orders)
+    write_rows(ambiguous, out_dir, "ambiguous")
     return linked
 
 

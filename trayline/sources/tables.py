@@ -75,6 +75,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end: a single file, or a folder that Spark marked complete."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p)) and (bool(fs.getFileStatus(p).isFile()) or path_exists(spark, f"{path}/_SUCCESS"))
+
+
 def distinct_commands(commands: DataFrame) -> DataFrame:
     """Command log rows with equal seq are copies of one command; keep one."""
     return commands.dropDuplicates(["seq"])
@@ -90,6 +98,7 @@ class TableSet:
     versions of the rows it changed in large ones;
     ``TableSet(spark, new_folder, fallback=previous)`` reads the new state,
     taking unchanged tables from the previous one and adding appended rows.
+    Tables whose write did not finish are ignored.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
@@ -103,15 +112,15 @@ class TableSet:
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
             path = table_path(self.root, table)
-            if self.fallback is None or path_exists(self.spark, path):
+            if self.fallback is None or is_finished(self.spark, path):
                 self._frames[table] = load_table(self.spark, path, table, self.fmt)
-            elif path_exists(self.spark, update_path(self.root, table)):
+            elif is_finished(self.spark, update_path(self.root, table)):
                 changed = load_table(self.spark, update_path(self.root, table), table, self.fmt)
                 # Merge on read: the previous rows minus the changed ids, plus their new versions.
                 self._frames[table] = (self.fallback[table]
                                        .join(changed.select("id"), "id", "left_anti")
                                        .unionByName(changed))
-            elif path_exists(self.spark, append_path(self.root, table)):
+            elif is_finished(self.spark, append_path(self.root, table)):
                 added = load_table(self.spark, append_path(self.root, table), table, self.fmt)
                 self._frames[table] = self.fallback[table].unionByName(added)
             else:
