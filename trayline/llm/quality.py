@@ -160,7 +160,9 @@ def fit_quality(labelled: DataFrame, max_documents: int = 5_000, key: str = "doc
     bags = (sample.select(F.col(key).alias("id"), F.col(label).cast("double").alias("y"), _encoded(text).alias("bag"))
             .select("id", "y", "bag.size", "bag.rows").toPandas().sort_values("id", kind="stable"))
     if bags.empty:
-        return train(np.array([1]), np.zeros((1, FEATURES), dtype=np.float32), np.array([0.5]), epochs=0)
+        model = train(np.array([1]), np.zeros((1, FEATURES), dtype=np.float32), np.array([0.5]), epochs=0)
+        model.weights["c"][:] = 0      # nothing learned: no passage moves the score
+        return model
     rows = np.frombuffer(b"".join(bags["rows"]), dtype=np.float16).reshape(-1, FEATURES).astype(np.float32)
     return train(bags["size"].to_numpy(dtype=np.int64), rows, bags["y"].to_numpy(dtype=np.float32))
 
