@@ -21,23 +21,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trayline.session import new_run_dir
+
 
 def default_buckets(df: DataFrame) -> int:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(16, parts)
 
 
-def range_bounds(df: DataFrame, key: str, buckets: int | None = None,
-                 relative_error: float = 0.01) -> list[float]:
+def range_bounds(df: DataFrame, key: str, buckets: int | None = None) -> list[float]:
     """Approximate quantiles of ``key`` splitting ``df`` into about equal ranges.
 
     Only ``buckets - 1`` numbers reach the driver.  Compute them once from a
     materialised table (a written command batch) and pass them to every
-    operator that orders by the same key.
+    operator that orders by the same key.  The quantiles are exact to a
+    quarter of a range, so ranges keep shrinking as more are asked for.
     """
     buckets = buckets or default_buckets(df)
     probs = [i / buckets for i in range(1, buckets)]
-    return sorted(set(df.approxQuantile(key, probs, relative_error))) if probs else []
+    return sorted(set(df.approxQuantile(key, probs, 0.25 / buckets))) if probs else []
 
 
 def bucket_column(bounds: Sequence[float], key: str) -> Column:
@@ -55,31 +57,34 @@ def bucket_column(bounds: Sequence[float], key: str) -> Column:
     return F.coalesce(terms[0], F.lit(0))
 
 
-def range_bucket(df: DataFrame, key: str, buckets: int | None = None) -> Column:
-    return bucket_column(range_bounds(df, key, buckets), key)
-
-
 def consecutive_numbers(df: DataFrame, order_cols: Sequence[str], out: str,
-                        first: Column | int = 1, buckets: int | None = None,
-                        bounds: Sequence[float] | None = None) -> DataFrame:
+                        first: Column | int = 1, buckets: int | None = None) -> DataFrame:
     """Number the rows of ``df`` first, first + 1, ... in ``order_cols`` order.
 
-    The first order column buckets the rows into ranges; rows are numbered
-    within their range in parallel, then shifted by the sizes of the earlier
-    ranges.  The per-range counts have at most ``buckets`` rows, a fixed
-    bound, so they are broadcast.
+    Spark range-partitions the rows on all order columns, so many rows with
+    the same leading value still spread over many tasks.  The sorted rows are
+    written once with their place in their range, because the sampled range
+    limits may differ from one evaluation to the next; reading them back, each
+    place is shifted by the sizes of the earlier ranges.  There are at most
+    ``buckets`` sizes, a fixed bound, so they are broadcast.
     """
+    spark = df.sparkSession
+    placed = (df.repartitionByRange(buckets or default_buckets(df), *order_cols)
+              .sortWithinPartitions(*order_cols)
+              .withColumn("_at", F.monotonically_increasing_id()))
+    path = new_run_dir(spark, "numbered")
+    placed.write.parquet(path)
+    # The id holds the range number above bit 33 and the place within the range below it.
+    rows = (spark.read.schema(placed.schema).parquet(path)
+            .withColumn("_rng", F.shiftright("_at", 33))
+            .withColumn("_place", F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))))
+    before = Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_rng").count().select(
+        "_rng", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_off"))
     first_col = first if isinstance(first, Column) else F.lit(first)
-    if bounds is None:
-        bounds = range_bounds(df, order_cols[0], buckets)
-    b = df.withColumn("_bkt", bucket_column(bounds, order_cols[0]))
-    counts = b.groupBy("_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bkt", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_bkt").orderBy(*order_cols)
-    return (b.join(F.broadcast(offsets), "_bkt")
-            .withColumn(out, (first_col + F.col("_off") + F.row_number().over(within) - 1).cast("bigint"))
-            .drop("_bkt", "_off"))
+    return (rows.join(F.broadcast(offsets), "_rng")
+            .withColumn(out, (first_col + F.col("_off") + F.col("_place")).cast("bigint"))
+            .drop("_at", "_rng", "_place", "_off"))
 
 
 def floored_running_sums(df: DataFrame, key: str | Sequence[str], order_cols: Sequence[str],

@@ -29,23 +29,25 @@ def zero() -> Column:
 
 
 
-def resolve_accounts(students: DataFrame) -> DataFrame:
+def resolve_accounts(students: DataFrame, *profile: str) -> DataFrame:
     """One row per lower-cased code: the lowest-id account holding it.
 
-    Columns: code_key, student_id and the account's profile columns.
+    Columns: code_key, student_id and the ``profile`` columns asked for; no
+    other column of the accounts is read.
     """
-    prof = F.struct(*[F.col(c) for c in students.columns])
     return (students.where(F.col("codigo").isNotNull())
             .groupBy(code_key(F.col("codigo")).alias("code_key"))
-            .agg(F.min_by(prof, F.col("id")).alias("acct"))
-            .select("code_key", F.col("acct.id").alias("student_id"), "acct.*"))
+            .agg(F.min("id").alias("student_id"),
+                 *([F.min_by(F.struct(*profile), F.col("id")).alias("_acct")] if profile else []))
+            .select("code_key", "student_id", *[F.col(f"_acct.{c}").alias(c) for c in profile]))
 
 
 def student_directory(students: DataFrame) -> DataFrame:
     """Accounts newest first (null created_at first, ties by id desc), without codes."""
     keyed = students.withColumn("_k0", F.coalesce(-F.unix_micros("created_at"), F.lit(-(2 ** 63) + 1)))
     keyed = keyed.withColumn("_k1", -F.col("id"))
-    pos = consecutive_numbers(keyed, ["_k0", "_k1"], "position")
+    shown = keyed.select("_k0", "_k1", "id", "name", "is_admin", "wallet_balance", "points", "total_spent")
+    pos = consecutive_numbers(shown, ["_k0", "_k1"], "position")
     return pos.select("position", "id", "name", "is_admin",
                       F.coalesce("wallet_balance", zero()).alias("wallet_balance"),
                       F.coalesce("points", zero()).alias("points"),
@@ -80,8 +82,7 @@ def loyalty_tiers(students: DataFrame) -> DataFrame:
 def lookup_students(keys: DataFrame, students: DataFrame) -> DataFrame:
     """Profile per distinct key (first column of ``keys``), matched ignoring case."""
     k = keys.select(F.col(keys.columns[0]).alias("key")).where(F.col("key").isNotNull()).distinct()
-    acct = resolve_accounts(students).select("code_key", "student_id", "name", "wallet_balance",
-                                             "points", "blocked")
+    acct = resolve_accounts(students, "name", "wallet_balance", "points", "blocked")
     j = k.join(acct, code_key(F.col("key")) == F.col("code_key"), "left")
     found = F.col("code_key").isNotNull()
     return j.select("key", found.alias("found"), "student_id", "name",
@@ -90,8 +91,7 @@ def lookup_students(keys: DataFrame, students: DataFrame) -> DataFrame:
 
 
 def _with_account(df: DataFrame, email_col: str, students: DataFrame) -> DataFrame:
-    acct = resolve_accounts(students).select("code_key", F.col("student_id"),
-                                             F.col("blocked").alias("_blocked"))
+    acct = resolve_accounts(students, "blocked").withColumnRenamed("blocked", "_blocked")
     return df.join(acct, F.col(email_col) == F.col("code_key"), "left").drop("code_key")
 
 
@@ -179,7 +179,7 @@ def ensure_admins(students: DataFrame, admins: DataFrame, admin_name: str = "Adm
     """
     a = admins.select(F.lower(js_trim(F.col(admins.columns[0]))).alias("email_norm"), "pos")
     a = a.groupBy("email_norm").agg(F.min("pos").alias("pos"))
-    acct = resolve_accounts(students).select("code_key", "student_id", F.col("is_admin").alias("_adm"))
+    acct = resolve_accounts(students, "is_admin").withColumnRenamed("is_admin", "_adm")
     j = a.join(acct, F.col("email_norm") == F.col("code_key"), "left")
     outcome = (F.when(F.col("student_id").isNull(), "inserted")
                .when(F.col("_adm") == F.lit(True), "unchanged").otherwise("promoted"))

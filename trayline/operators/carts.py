@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trayline.functions.joins import bounded_broadcast
 from trayline.functions.sequences import floored_running_sum, range_bounds
 from trayline.operators.accounts import zero
 from trayline.sources.schemas import MONEY
@@ -26,7 +25,7 @@ def consolidate_carts(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     ev = taps.where(F.col("action").isin("add", "decrement", "remove"))
     avail = products.where(F.col("available") == F.lit(True)).select("product_code").withColumn(
         "_ok", F.lit(True))
-    ev = ev.join(bounded_broadcast(avail), "product_code", "left")
+    ev = ev.join(avail, "product_code", "left")
     ev = ev.where((F.col("action") != "add") | F.col("_ok").isNotNull())
     line = ["cart_id", "product_code"]
     last_remove = (ev.where(F.col("action") == "remove").groupBy(*line)
@@ -47,7 +46,7 @@ def consolidate_carts(cart_events: DataFrame, products: DataFrame) -> DataFrame:
 def cart_totals(carts: DataFrame, products: DataFrame, students: DataFrame) -> DataFrame:
     """Per cart: units, amount at current prices, sold_out, and wallet coverage."""
     p = products.select("product_code", "price", "available", F.lit(True).alias("_known"))
-    j = carts.join(bounded_broadcast(p), "product_code", "left")
+    j = carts.join(p, "product_code", "left")
     per_cart = j.groupBy("cart_id").agg(
         F.max("student_id").alias("student_id"),
         F.sum(F.col("qty").cast("bigint")).alias("units"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trayline.functions.joins import bounded_broadcast
 from trayline.functions.text import CATEGORY_LABELS, OTHER_CATEGORY_LABEL, blank, label_map, money_text
 from trayline.sources.tables import distinct_commands
 
@@ -64,7 +63,7 @@ def recommend_products(students: DataFrame, products: DataFrame, k: int = 3,
         F.posexplode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("i", "_v"),
         offset.alias("_off"))
     picks = picks.withColumn("pos", F.pmod(F.col("_off") + F.col("i"), F.lit(c)))
-    return (picks.join(bounded_broadcast(cand, c), "pos")
+    return (picks.join(cand, "pos")
             .select("student_id", (F.col("i") + 1).cast("int").alias("slot"), "product_code"))
 
 

@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trayline.functions.joins import bounded_broadcast
-
 
 def stock_status(ingredients: DataFrame) -> DataFrame:
     """Ingredients by name (code point order, ties by id), classed empty, low or ok."""
@@ -36,7 +34,7 @@ def recipe_lines(recipes: DataFrame, ingredients: DataFrame,
         r = r.where(F.col("product_code").isin(list(product_codes)))
     ing = ingredients.select(F.col("id").alias("ingredient_id"), F.col("name").alias("ingredient_name"),
                              F.col("unit").alias("ingredient_unit"))
-    return (r.join(bounded_broadcast(ing), "ingredient_id")
+    return (r.join(ing, "ingredient_id")
             .select(F.col("id").alias("recipe_id"), "product_code", "ingredient_id",
                     "ingredient_name", "ingredient_unit", "qty_required"))
 
@@ -67,17 +65,15 @@ def addable_ingredients(products: DataFrame, recipes: DataFrame, ingredients: Da
                         product_codes: Sequence[str] | None = None) -> DataFrame:
     """(product, ingredient) pairs not yet in the product's recipe.
 
-    The result is every selected product paired with every stock item minus
-    the recipe pairs, so its size is the product of two catalogues.  The
-    stock catalogue is checked for size and broadcast; the pairing is a hash
-    join on a constant key, followed by an anti-join on the recipe pairs.
+    The result is by definition every selected product paired with every
+    stock item, minus the recipe pairs, so both catalogues are crossed and an
+    anti-join takes out the recipe pairs.
     """
     p = products.select("product_code").distinct()
     if product_codes is not None:
         p = p.where(F.col("product_code").isin(list(product_codes)))
     ing = ingredients.select(F.col("id").alias("ingredient_id"), F.col("name").alias("ingredient_name"))
-    pairs = (p.withColumn("_all", F.lit(1))
-             .join(bounded_broadcast(ing.withColumn("_all", F.lit(1))), "_all").drop("_all"))
+    pairs = p.crossJoin(ing)
     used = recipes.select("product_code", "ingredient_id").where(F.col("ingredient_id").isNotNull())
     return pairs.join(used, ["product_code", "ingredient_id"], "left_anti").select(
         "product_code", "ingredient_id", "ingredient_name")
@@ -86,7 +82,7 @@ def addable_ingredients(products: DataFrame, recipes: DataFrame, ingredients: Da
 def product_availability(products: DataFrame, recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
     """Recomputed availability per product: (product_code, old, available, changed)."""
     ing = ingredients.select(F.col("id").alias("ingredient_id"), "stock")
-    rows = recipes.join(bounded_broadcast(ing), "ingredient_id")
+    rows = recipes.join(ing, "ingredient_id")
     short = (rows.groupBy("product_code")
              .agg(F.bool_or(F.coalesce(F.col("stock") < F.col("qty_required"), F.lit(False))).alias("_short")))
     j = products.join(short, "product_code", "left")
@@ -118,7 +114,7 @@ def explode_demand(lines: DataFrame, key: str, recipes: DataFrame) -> DataFrame:
     r = recipes.where(F.col("ingredient_id").isNotNull()).select(
         "product_code", "ingredient_id", "qty_required")
     return (lines.where(F.col("qty").isNotNull()).select(key, "product_code", "qty")
-            .join(bounded_broadcast(r), "product_code")
+            .join(r, "product_code")
             .groupBy(key, "ingredient_id")
             .agg(F.sum(F.col("qty").cast("bigint") * F.col("qty_required").cast("bigint")).alias("required")))
 
@@ -133,7 +129,7 @@ def ingredient_shortfalls(requests: DataFrame, recipes: DataFrame, ingredients:
     """(request, ingredient) pairs where stock (unknown or null = 0) < required."""
     demand = ingredient_demand(requests, recipes)
     ing = ingredients.select(F.col("id").alias("ingredient_id"), "name", "stock")
-    return (demand.join(bounded_broadcast(ing), "ingredient_id", "left")
+    return (demand.join(ing, "ingredient_id", "left")
             .withColumn("available", F.coalesce(F.col("stock"), F.lit(0)))
             .where(F.col("available") < F.col("required"))
             .select("request_id", "ingredient_id", "name", "required", "available"))
@@ -147,7 +143,7 @@ def pending_ingredient_demand(meal_orders: DataFrame, order_lines: DataFrame, re
              .join(pending, "order_id", "left_semi"))
     r = recipes.where(F.col("ingredient_id").isNotNull() & (F.col("qty_required") > 0)).select(
         "product_code", "ingredient_id", "qty_required")
-    demand = (lines.select("product_code", "qty").join(bounded_broadcast(r), "product_code")
+    demand = (lines.select("product_code", "qty").join(r, "product_code")
               .groupBy("ingredient_id")
               .agg(F.sum(F.col("qty").cast("bigint") * F.col("qty_required").cast("bigint")).alias("required")))
     ing = ingredients.select(F.col("id").alias("ingredient_id"), "name", "stock")

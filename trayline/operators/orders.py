@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trayline.functions.sequences import consecutive_numbers
 from trayline.functions.text import JS_SPACE_CLASS, STATUS_LABELS, js_trim, label_map, money_text
 from trayline.sources.schemas import ORDER_ITEM
 
@@ -70,17 +71,18 @@ def line_items(order_lines: DataFrame) -> DataFrame:
     return grouped.select("order_id", F.transform("_l", lambda s: s["v"]).alias("items"))
 
 
-def attach_items(orders: DataFrame, order_lines: DataFrame, small: bool = False) -> DataFrame:
+def lines_of(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """The lines of these orders alone."""
+    return order_lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+
+
+def attach_items(orders: DataFrame, order_lines: DataFrame, selected: bool = False) -> DataFrame:
     """Add ``items`` to each order; an order without lines gets an empty list.
 
-    ``small`` says the orders are a bounded selection (a limit); their ids
-    are then broadcast to pick the lines before nesting.
+    ``selected`` says that ``orders`` are a part of the table, so lines of
+    other orders are left out before nesting.
     """
-    lines = order_lines
-    if small:
-        ids = orders.select(F.col("id").alias("order_id"))
-        lines = order_lines.join(F.broadcast(ids), "order_id", "left_semi")
-    items = line_items(lines)
+    items = line_items(lines_of(orders, order_lines) if selected else order_lines)
     return (orders.join(items, orders["id"] == items["order_id"], "left")
             .drop("order_id")
             .withColumn("items", F.coalesce(F.col("items"), empty_items())))
@@ -112,7 +114,7 @@ def order_history(meal_orders: DataFrame, order_lines: DataFrame, status: str |
     newest = [F.col("created_at").desc(), F.col("id").desc()]
     top = o.orderBy(*newest).limit(limit)
     top = top.withColumn("position", F.row_number().over(Window.orderBy(*newest)))
-    return attach_items(top, order_lines, small=True).select(
+    return attach_items(top, order_lines, selected=True).select(
         "position", "id", "order_code", "student_codigo", "student_name", "status", "order_date",
         "created_at", "total", "items")
 
@@ -127,7 +129,8 @@ def order_history_documents(history: DataFrame) -> DataFrame:
 
 def list_orders(meal_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """All orders with their lines, newest first (position 1 = newest)."""
-    pos = numbered(meal_orders, ["created_at", "id"], descending=True)
+    shown = meal_orders.select("id", "order_code", "status", "created_at", "total")
+    pos = numbered(shown, ["created_at", "id"], descending=True)
     return attach_items(pos, order_lines).select(
         "position", "id", "order_code", "status", "created_at", "total", "items")
 
@@ -135,8 +138,6 @@ def list_orders(meal_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
 def numbered(df: DataFrame, cols: Sequence[str], descending: bool = False,
              out: str = "position") -> DataFrame:
     """A global position 1..n in the given order (nulls last), computed range by range."""
-    from trayline.functions.sequences import consecutive_numbers
-
     sign = -1 if descending else 1
     keyed = df
     order_cols = []
@@ -152,15 +153,15 @@ def numbered(df: DataFrame, cols: Sequence[str], descending: bool = False,
         # Nulls sort last in either direction.
         keyed = keyed.withColumn(name, F.coalesce(expr * F.lit(sign), F.lit(2 ** 63 - 1)))
         order_cols.append(name)
-    out_df = consecutive_numbers(keyed, order_cols, out)
-    return out_df.drop(*order_cols)
+    return consecutive_numbers(keyed, order_cols, out).drop(*order_cols)
 
 
 def ready_board(meal_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Orders whose status is exactly ready, oldest first, with their lines."""
-    ready = meal_orders.where(F.col("status") == F.lit("ready"))
+    ready = meal_orders.where(F.col("status") == F.lit("ready")).select(
+        "id", "order_code", "student_name", "created_at")
     pos = numbered(ready, ["created_at", "id"])
-    return attach_items(pos, order_lines).select(
+    return attach_items(pos, order_lines, selected=True).select(
         "position", "id", "order_code", "student_name", "created_at", "items")
 
 
@@ -233,7 +234,7 @@ def recent_orders(meal_orders: DataFrame, order_lines: DataFrame, n: int = 10,
                   keys: DataFrame | None = None) -> DataFrame:
     """Each student's n newest orders with their lines."""
     r = recent_keys(meal_orders, n, keys)
-    return attach_items(r, order_lines).select(
+    return attach_items(r, order_lines, selected=True).select(
         "student_key", "position", "id", "order_code", "status", "created_at", "total", "items")
 
 
@@ -254,8 +255,7 @@ def student_order_screen(meal_orders: DataFrame, order_lines: DataFrame, n: int
                          size: int = 6) -> DataFrame:
     """Every student's order screen: latest orders, pages, line count and step states."""
     r = recent_keys(meal_orders, n)
-    counts = (order_lines.where(F.col("order_id").isNotNull()).groupBy("order_id")
-              .agg(F.count(F.lit(1)).cast("int").alias("items")))
+    counts = lines_of(r, order_lines).groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("items"))
     m = F.count(F.lit(1)).over(Window.partitionBy("student_key"))
     states = F.array(*[step_state(F.col("status"), i + 1) for i in range(4)])
     return (r.join(counts, r["id"] == counts["order_id"], "left")

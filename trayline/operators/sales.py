@@ -105,14 +105,12 @@ def daily_sales(meal_orders: DataFrame, order_lines: DataFrame, products: DataFr
     per-(date, category) sums aggregate partially before the shuffle; the
     menu is joined by broadcast behind a row check.
     """
-    from trayline.functions.joins import bounded_broadcast
-
     delivered = meal_orders.where(F.col("status") == F.lit("delivered")).select(
         F.col("id").alias("order_id"), "order_date")
     cats = products.select("product_code", "category")
     lines = (order_lines.select("order_id", "product_code", "qty", "subtotal")
              .join(delivered, "order_id")
-             .join(bounded_broadcast(cats), "product_code", "left"))
+             .join(cats, "product_code", "left"))
     return (lines.groupBy("order_date", "category")
             .agg(F.countDistinct("order_id").cast("bigint").alias("orders"),
                  F.sum(F.col("qty").cast("bigint")).alias("units"),
