@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from tests.fixture import AS_OF, code, request, write_fixture
+from tests.fixture import AS_OF, code, command, request, write_fixture
 from trayline.functions.text import address_pattern
 from trayline.operators import accounts as A
 from trayline.operators import checkout as CH
@@ -211,11 +211,6 @@ def test_long_recipe_codes_are_violations(spark, base):
     assert [(r["table_name"], r["row_id"]) for r in found] == [("recipes", 1)]
 
 
-def command(seq, route, **fields):
-    names = SCHEMAS["admin_commands"].fieldNames()
-    return tuple({"seq": seq, "ts": AS_OF, "route": route, **fields}.get(n) for n in names)
-
-
 def test_each_recharge_has_its_event(spark, base):
     log = spark.createDataFrame([command(1, "recharge", student_id=1, amount=D("5.00")), command(2, "recharge", student_id=1, amount=D("2.50")),
                                  command(3, "recharge", student_id=1, amount=D("-1.00"))], SCHEMAS["admin_commands"])

@@ -233,7 +233,11 @@ def recharge_verdicts(students: DataFrame, admin_commands: DataFrame) -> DataFra
 def recharge_wallets(students: DataFrame, admin_commands: DataFrame
                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply top-ups: (per-student result, new students table, rejected commands)."""
-    v = recharge_verdicts(students, admin_commands)
+    return apply_recharges(students, recharge_verdicts(students, admin_commands))
+
+
+def apply_recharges(students: DataFrame, v: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """As ``recharge_wallets``, from commands that already have their verdicts."""
     rejected = v.where(F.col("reason").isNotNull()).select("seq", "route", "student_id", "amount", "reason")
     added = (v.where(F.col("reason").isNull()).groupBy("student_id")
              .agg(F.count(F.lit(1)).alias("recharges"), F.sum("amount").cast(MONEY).alias("added")))

@@ -205,16 +205,17 @@ def admin_command_batch(t: TableSet, out_dir: str) -> DataFrame:
     """
     cmds = write_rows(t.commands("admin_commands"), out_dir, "commands")
     spark = t.spark
-    _, students, _ = A.recharge_wallets(t.students, cmds)
-    recharge_all = A.recharge_verdicts(t.students, cmds)
-    recharge_v = recharge_all.select("seq", "route", "reason")
+    recharges = A.recharge_verdicts(t.students, cmds).select("seq", "route", "student_id", "amount", "reason")
+    recharges = write_rows(recharges, out_dir, "recharge_verdicts")
+    _, students, _ = A.apply_recharges(t.students, recharges)
     unblock_v, students = A.unblock_students(students, cmds)
-    touched = (recharge_all.where(F.col("reason").isNull()).select("student_id")
+    touched = (recharges.where(F.col("reason").isNull()).select("student_id")
                .unionByName(unblock_v.where(F.col("accepted")).select("student_id")))
     update_snapshot(students, touched, out_dir, "students")
     _, products, toggle_rej = C.toggle_products(t.products, cmds)
     _, products, stars_rej = C.set_product_stars(products, cmds)
     _, products, describe_rej = C.backfill_products(products, cmds)
+    products = write_rows(products, out_dir, "menu_edited")
     add_v, ingredients = SA.add_ingredients(t.ingredients, cmds)
     ingredients = write_rows(ingredients, out_dir, "ingredients_added")
     _, recipe_v, recipes = SA.replace_recipes(t.recipes, products, ingredients, cmds)
@@ -233,15 +234,12 @@ def admin_command_batch(t: TableSet, out_dir: str) -> DataFrame:
         products = I.apply_availability(products, recipes, state.ingredients)
     write_snapshot(products, out_dir, "products")
 
-    def verdict_rows(df: DataFrame, route: str) -> DataFrame:
-        return df.select("seq", F.lit(route).alias("route"), F.col("reason").isNull().alias("accepted"), "reason")
-
     known = ("recharge", "unblock", "toggle", "stars", "describe", "add_ingredient", "recipe", "restock")
     rejected_menu = toggle_rej.unionByName(stars_rej).unionByName(describe_rej).select("seq", "reason")
     menu_cmds = cmds.where(F.col("route").isin("toggle", "stars", "describe")).select("seq", "route")
     menu_v = menu_cmds.join(rejected_menu, "seq", "left")
     parts = [
-        verdict_rows(recharge_v, "recharge"),
+        recharges.select("seq", "route", F.col("reason").isNull().alias("accepted"), "reason"),
         unblock_v.select("seq", F.lit("unblock").alias("route"), "accepted", "reason"),
         menu_v.select("seq", "route", F.col("reason").isNull().alias("accepted"), "reason"),
         add_v.select("seq", F.lit("add_ingredient").alias("route"), "accepted", "reason"),
@@ -255,9 +253,8 @@ def admin_command_batch(t: TableSet, out_dir: str) -> DataFrame:
         verdicts = verdicts.unionByName(p)
     verdicts = write_rows(verdicts, out_dir, "verdicts")
     write_rows(verdicts.where(~F.col("accepted")), out_dir, "rejected")
-    acc_recharges = A.recharge_verdicts(t.students, cmds).where(F.col("reason").isNull())
-    write_rows(acc_recharges.select("seq", "student_id", F.lit("recharge").alias("kind"), "amount"),
-               out_dir, "wallet_events")
+    write_rows(recharges.where(F.col("reason").isNull()).select(
+        "seq", "student_id", F.lit("recharge").alias("kind"), "amount"), out_dir, "wallet_events")
     return verdicts
 
 
