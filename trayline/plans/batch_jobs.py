@@ -221,9 +221,8 @@ def admin_command_batch(t: TableSet, out_dir: str) -> DataFrame:
     _, recipe_v, recipes = SA.replace_recipes(t.recipes, products, ingredients, cmds)
     write_snapshot(recipes, out_dir, "recipes")
     recipes = TableSet(spark, out_dir).recipes
-    restock_v, ingredients = SA.restock(ingredients, cmds)
-    restock_v = write_rows(restock_v, out_dir, "restock_verdicts")
-    write_snapshot(ingredients, out_dir, "ingredients")
+    restock_v = write_rows(SA.restock_verdicts(ingredients, cmds), out_dir, "restock_verdicts")
+    write_snapshot(SA.apply_restocks(ingredients, restock_v), out_dir, "ingredients")
     state = TableSet(spark, out_dir)
     recipe_v = write_rows(recipe_v, out_dir, "recipe_verdicts")
     changed_stock = (recipe_v.where(F.col("accepted")).limit(1).count()
@@ -265,9 +264,8 @@ def admin_command_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     out = new_run_dir(spark, "restock")
-    verdicts, new_ing = SA.restock(t.ingredients, t.admin_commands)
-    verdicts = write_rows(verdicts, out, "verdicts")
-    write_snapshot(new_ing, out, "ingredients")
+    verdicts = write_rows(SA.restock_verdicts(t.ingredients, t.admin_commands), out, "verdicts")
+    write_snapshot(SA.apply_restocks(t.ingredients, verdicts), out, "ingredients")
     if verdicts.where(F.col("accepted")).limit(1).count() > 0:
         write_snapshot(I.apply_availability(t.products, t.recipes, TableSet(spark, out).ingredients),
                        out, "products")
