@@ -39,3 +39,14 @@ def test_ranking_filters_reach_the_scan(spark):
 def test_recent_orders_limit_runs_before_the_shuffle(spark):
     text = plan_text(order_jobs.recent_orders_job(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_lookup_reads_only_the_columns_it_uses(spark):
+    text = plan_text(account_jobs.lookup_students_job(spark, data_dir("sf0.001")))
+    assert "wallet_balance" in text and "stamps" not in text and "strikes" not in text
+
+
+@pytest.mark.parametrize("job", [order_jobs.recent_orders_job, order_jobs.student_order_screen_job,
+                                 order_jobs.ready_board_job])
+def test_lines_of_other_orders_are_left_out_before_grouping(spark, job):
+    assert "LeftSemi" in plan_text(job(spark, data_dir("sf0.001")))

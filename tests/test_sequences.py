@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
-from trayline.functions.sequences import consecutive_numbers, floored_running_sums
+from pyspark.sql import functions as F
+
+from trayline.functions.sequences import consecutive_numbers, floored_running_sums, range_bounds
 
 
 def brute_force(start: int, steps: list[tuple[int, bool]]) -> list[int]:
@@ -62,3 +64,18 @@ def test_consecutive_numbers_are_gapless_and_ordered(spark):
 def test_consecutive_numbers_on_empty_input(spark):
     df = spark.createDataFrame([], "seq long")
     assert consecutive_numbers(df, ["seq"], "n").count() == 0
+
+
+def test_rows_with_one_leading_value_spread_over_ranges(spark):
+    df = spark.range(100_000).selectExpr("1 AS created", "99999 - id AS id")
+    out = consecutive_numbers(df, ["created", "id"], "n", buckets=20)
+    assert out.where("n <> id + 1").count() == 0 and out.count() == 100_000
+    largest = (df.repartitionByRange(20, "created", "id").groupBy(F.spark_partition_id()).count()
+               .agg(F.max("count")).first()[0])
+    assert largest < 10_000
+
+
+def test_ranges_keep_shrinking_as_more_are_asked_for(spark):
+    bounds = range_bounds(spark.range(20_000).withColumnRenamed("id", "seq"), "seq", 400)
+    gaps = [b - a for a, b in zip(bounds, bounds[1:])]
+    assert len(bounds) > 350 and max(gaps) <= 100

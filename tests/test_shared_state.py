@@ -12,6 +12,7 @@ import tempfile
 from decimal import Decimal as D
 
 from tests.fixture import AS_OF, INGREDIENTS, command, request, write_fixture
+from trayline.operators.stock_admin import restock
 from trayline.plans import stream_jobs as SJ
 from trayline.plans.batch_jobs import admin_command_batch
 from trayline.plans.replay_jobs import command_log_replay
@@ -63,6 +64,19 @@ def test_admin_batch_uses_what_it_added_and_rejects_with_reason(spark):
     assert available["p02"] is False and available["p03"] is True and available["p06"] is True
 
 
+def test_restocks_refuse_only_what_would_go_below_zero(spark):
+    stock = spark.createDataFrame([(1, "rice", 5, "kg", 1), (2, "salt", -4, "kg", 1), (3, "oil", 2, "l", 1)],
+                                  SCHEMAS["ingredients"])
+    steps = [(1, 1, -3), (2, 1, -3), (3, 1, 2), (4, 1, -4), (5, 1, -5), (6, 2, 3), (7, 2, -1), (8, 2, 6), (9, 2, -2),
+             (10, 3, 0), (11, 3, -2)]
+    log = spark.createDataFrame([command(s, "restock", ingredient_id=i, qty=q) for s, i, q in steps],
+                                SCHEMAS["admin_commands"])
+    verdicts, after = restock(stock, log)
+    assert {r["seq"]: r["stock_after"] for r in verdicts.collect()} == {
+        1: 2, 2: None, 3: 4, 4: 0, 5: None, 6: None, 7: None, 8: 2, 9: 0, 10: 2, 11: 0}
+    assert rows(after, "id", "stock") == [(1, 0), (2, 0), (3, 0)]
+
+
 def test_replay_cuts_at_months_and_applies_logs_to_one_state(spark):
     july = AS_OF + dt.timedelta(days=20)
     log = ADMIN + [command(30, "restock", ingredient_id=BREAD, qty=6, ts=july)]
