@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from trayline.operators import accounts as A
 from trayline.operators import catalog as C
 from trayline.operators import quality as Q
+from trayline.operators import repairs as R
 from trayline.plans.order_jobs import tables
 from trayline.session import new_run_dir, use_utc
 from trayline.sources.schemas import AS_OF, INSERT_DEFAULTS, SCHEMAS, STATE_TABLES
-from trayline.sources.sinks import replace_table, write_rows
+from trayline.sources.sinks import replace_table, write_rows, write_snapshot
 from trayline.sources.tables import TableSet, default_column, evolve_schema, table_path
 from trayline.functions.sequences import consecutive_numbers
 from trayline.operators.orders import ts_literal
@@ -86,3 +87,32 @@ def quality_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "quality_audit")
     findings = write_rows(Q.constraint_violations(tables(spark, tables_dir)), out, "findings")
     return write_rows(Q.quality_audit(findings), out, "summary")
+
+
+def merge_duplicate_accounts(t: TableSet, out_dir: str) -> DataFrame:
+    """Merge accounts whose login codes differ only in letter case; writes students, meal_orders and the removed ids."""
+    repeated = write_rows(R.repeated_accounts(t.students), out_dir, "repeated")
+    students, removed = R.merge_accounts(t.students, repeated)
+    orders, changed = R.readdress_orders(t.meal_orders, repeated)
+    write_snapshot(students, out_dir, "students")
+    write_rows(removed, out_dir, "removed_accounts")
+    write_snapshot(orders, out_dir, "meal_orders")
+    return (repeated.join(changed, "code_key", "left")
+            .select("student_id", "codigo", "accounts", *R.BALANCES,
+                    F.coalesce("orders_changed", F.lit(0).cast("bigint")).alias("orders_changed")))
+
+
+def merge_duplicate_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merge_duplicate_accounts(tables(spark, tables_dir), new_run_dir(spark, "merge_duplicate_accounts"))
+
+
+def reconcile_order_totals(t: TableSet, out_dir: str) -> DataFrame:
+    """Report totals that do not match their lines; writes order_lines without lines inserted twice, and those lines."""
+    findings = write_rows(R.reconcile_order_totals(t.meal_orders, t.order_lines), out_dir, "findings")
+    removed = write_rows(R.surplus_lines(t.order_lines, findings), out_dir, "removed_lines")
+    write_snapshot(t.order_lines.join(removed.select("id"), "id", "left_anti"), out_dir, "order_lines")
+    return findings
+
+
+def reconcile_order_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile_order_totals(tables(spark, tables_dir), new_run_dir(spark, "reconcile_order_totals"))
