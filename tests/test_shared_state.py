@@ -132,3 +132,23 @@ def test_kitchen_display_follows_commands_over_a_restart(spark):
     assert rows(SJ.kitchen_display_job(spark, folder, root), "order_id", "status") == [(1, "pending")]
     add_file(spark, folder, "status_changes", 1, STATUS[:1])
     assert rows(SJ.kitchen_display_job(spark, folder, root), "order_id", "status") == [(1, "preparing")]
+
+
+def test_wallet_balances_carry_over_a_restart(spark):
+    folder, root = cafeteria(spark, admin_commands=ADMIN, status_changes=STATUS, checkout_requests=CHECKOUTS), fresh()
+    SJ.wallet_feed_job(spark, folder, root)
+    add_file(spark, folder, "admin_commands", 1, [command(41, "recharge", student_id=5, amount=D("10.00")), ADMIN[1]])
+    wallet = SJ.wallet_feed_job(spark, folder, root)
+    assert rows(wallet, "kind", "seq", "student_id", "wallet_balance") == [
+        ("checkout", 5, 5, D("58.60")), ("recharge", 11, 1, D("65.00")), ("recharge", 41, 5, D("68.60")),
+        ("refund", 21, 3, D("69.30"))]
+
+
+def test_commands_that_arrive_late_give_no_notice_but_are_reported(spark):
+    folder, root = cafeteria(spark, status_changes=[(30, AS_OF, 1, "preparing")]), fresh()
+    SJ.ready_notifications_job(spark, folder, root)
+    add_file(spark, folder, "status_changes", 1, [(29, AS_OF, 1, "ready"), (31, AS_OF, 1, "ready")])
+    SJ.ready_notifications_job(spark, folder, root)
+    add_file(spark, folder, "status_changes", 2, [(32, AS_OF, 1, "delivered"), (33, AS_OF, 1, "ready")])
+    assert rows(SJ.ready_notifications_job(spark, folder, root), "seq", "order_id") == [(31, 1)]
+    assert rows(spark.read.parquet(f"{root}/events").where("late"), "seq") == [(29,)]

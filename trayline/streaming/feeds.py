@@ -82,38 +82,40 @@ def kitchen_view(orders: DataFrame, as_of=None) -> DataFrame:
 
 # ------------------------------------------------------------ ready notices
 
-NOTICE_SCHEMA = "seq long, order_id long, order_code string, student_codigo string"
-NOTICE_STATE = "last_status string, ended boolean, last_seq long"
+NOTICE_COLUMNS = ["seq", "order_id", "order_code", "student_codigo"]
+NOTICE_SCHEMA = "seq long, order_id long, order_code string, student_codigo string, late boolean"
+NOTICE_STATE = "last_status string, last_seq long, ended boolean"
 
 
 def _ready_notices(key, batches, state: GroupState):
-    rows = pd.concat(list(batches)).sort_values("seq").drop_duplicates("seq")
+    rows = pd.concat(list(batches)).sort_values("seq")
     if state.exists:
-        last_status, ended, last_seq = state.get
+        last_status, last_seq, ended = state.get
     else:
-        first = rows.iloc[0]
-        last_status = first["stored_status"]
-        ended = bool(last_status in FINAL_STATUSES)
-        last_seq = -1
+        last_status, last_seq = rows["stored_status"].iloc[0], -1
+        ended = last_status in FINAL_STATUSES
     out = []
     for r in rows.itertuples(index=False):
-        if r.seq <= last_seq:
-            continue
-        if not ended and r.new_status == "ready" and last_status != "ready":
-            out.append((r.seq, r.order_id, r.order_code, r.student_codigo))
-        last_status = r.new_status
-        last_seq = r.seq
-        if r.new_status in FINAL_STATUSES:
-            ended = True
-    # Once tracking has ended only this small marker is kept, so later
-    # commands for the order are recognised and ignored.
-    state.update((last_status, ended, int(last_seq)))
+        if ended:
+            break
+        late = r.seq < last_seq
+        if late or (r.new_status == "ready" and last_status != "ready"):
+            out.append((r.seq, r.order_id, r.order_code, r.student_codigo, late))
+        if not late:
+            last_status, last_seq = r.new_status, int(r.seq)
+            ended = last_status in FINAL_STATUSES
+    state.update((None, None, True) if ended else (last_status, last_seq, False))
     if out:
-        yield pd.DataFrame(out, columns=["seq", "order_id", "order_code", "student_codigo"])
+        yield pd.DataFrame(out, columns=[*NOTICE_COLUMNS, "late"])
 
 
 def ready_notifications_stream(changes: DataFrame, meal_orders: DataFrame) -> DataFrame:
-    """A notice each time an order enters ready, until it reaches a final status."""
+    """A notice each time an order enters ready, until it reaches a final status.
+
+    Of an ended order only that fact is kept.  A command that arrives after a
+    later one of an order still tracked gives a row with ``late`` true, which
+    is no notice.
+    """
     valid = valid_status_commands(changes.dropDuplicates(["seq"]), meal_orders).select(
         "seq", "order_id", "new_status", "stored_status", "order_code", "student_codigo")
     return valid.groupBy("order_id").applyInPandasWithState(
