@@ -66,10 +66,11 @@ def consecutive_numbers(df: DataFrame, order_cols: Sequence[str], out: str,
     written once with their place in their range, because the sampled range
     limits may differ from one evaluation to the next; reading them back, each
     place is shifted by the sizes of the earlier ranges.  There are at most
-    ``buckets`` sizes, a fixed bound, so they are broadcast.
+    ``buckets`` sizes (by default the session's shuffle partitions, of which
+    Spark joins small neighbours), a fixed bound, so they are broadcast.
     """
     spark = df.sparkSession
-    placed = (df.repartitionByRange(buckets or default_buckets(df), *order_cols)
+    placed = (df.repartitionByRange(*([buckets] if buckets else []), *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_at", F.monotonically_increasing_id()))
     path = new_run_dir(spark, "numbered")
