@@ -24,9 +24,14 @@ from pyspark.sql import functions as F
 from trayline.session import new_run_dir
 
 
+#: Rows that one task orders comfortably; fewer are not cut into ranges.
+RANGE_ROWS = 50_000
+
+
 def default_buckets(df: DataFrame) -> int:
+    """Ranges for ``df``: one for each RANGE_ROWS rows, up to the shuffle partitions (16 at least)."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(16, parts)
+    return min(max(16, parts), 1 + df.count() // RANGE_ROWS)
 
 
 def range_bounds(df: DataFrame, key: str, buckets: int | None = None) -> list[float]:
