@@ -233,6 +233,17 @@ def test_nearest_vectors(spark):
     assert nearest(df.limit(0), F.lit(True), new_run_dir(spark, "test")).count() == 0
 
 
+def test_queries_in_small_leaves_get_all_neighbours(spark):
+    rng = np.random.default_rng(12)
+    crowd, spread = np.tile(np.eye(8)[0] * 9, (1500, 1)), rng.normal(size=(300, 8)) * 0.1 + rng.normal(size=(60, 8)).repeat(5, 0) * 3
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([crowd, spread]))], "vec_id long, embedding array<double>")
+    asked = F.expr("vec_id < 1500 AND vec_id % 10 = 0 OR vec_id BETWEEN 1500 AND 1504")
+    got = nearest(df, asked, new_run_dir(spark, "test")).groupBy("query_id").count().toPandas()
+    assert len(got) == 155 and set(got["count"]) == {20}
+    got = nearest(df.where("vec_id >= 1788"), F.lit(True), new_run_dir(spark, "test")).groupBy("query_id").count().toPandas()
+    assert len(got) == 12 and set(got["count"]) == {11}
+
+
 def test_secrets(spark):
     rng = random.Random(10)
     key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))   # made-up credentials

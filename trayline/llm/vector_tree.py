@@ -5,7 +5,7 @@ A query opens leaves best-bin-first: a priority queue holds the nodes not yet
 opened, and the one whose centre promises most is next.  How many leaves to
 open is calibrated: for some of the queries the true neighbours are computed
 from all rows, and the number of leaves is widened until enough of them are
-found.
+found.  A query whose leaves hold fewer rows than it wants opens more.
 """
 
 from __future__ import annotations
@@ -83,13 +83,14 @@ class KMeansTree:
                 open_ += [(int(c), members[side == i]) for i, c in enumerate(below)]
         return out
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first ``leaves`` leaves in best-bin-first order."""
-        promise, found, open_ = self.centres @ query, [], [(0.0, 0)]
-        while open_ and len(found) < leaves:
+    def visit(self, query: np.ndarray, leaves: int, sizes: np.ndarray, wanted: int) -> list[int]:
+        """Leaves in best-bin-first order: at least ``leaves``, and until their ``sizes`` add up to ``wanted`` rows."""
+        promise, found, rows, open_ = self.centres @ query, [], 0, [(0.0, 0)]
+        while open_ and (len(found) < leaves or rows < wanted):
             node = heapq.heappop(open_)[1]
             if self.leaf[node] >= 0:
                 found.append(int(self.leaf[node]))
+                rows += int(sizes[self.leaf[node]])
             for c in self.children[node]:
                 heapq.heappush(open_, (-float(promise[c]), int(c)))
         return found
@@ -158,14 +159,18 @@ def nearest(vectors: DataFrame, is_query: Column, folder: str, k: int = 20, reca
 
     filed = stored(rows.withColumn("leaf", leaf_of("vector")), folder, "leaves")
     queries = filed.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
-    opened = _leaves_to_open(tree, filed, queries, k, recall, calibration_queries)
+    sizes = np.zeros(tree.leaves, dtype=np.int64)
+    for leaf, n in filed.groupBy("leaf").count().collect():
+        sizes[leaf] = n
+    opened = _leaves_to_open(tree, filed, queries, sizes, k, recall, calibration_queries)
 
     @F.arrow_udf("array<int>")
     def visits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             m = batch.flatten().to_numpy().reshape(len(batch), -1) if len(batch) else []
-            yield pa.array([tree.visit(q, opened) for q in m], pa.list_(pa.int32()))
+            yield pa.array([tree.visit(q, opened, sizes, k + 1) for q in m], pa.list_(pa.int32()))
 
+    # One row more than k, as the query's own may be among them.
     asked = stored(queries.withColumn("leaf", F.explode(visits("query"))), folder, "visits")
 
     def chunks(df: DataFrame, name: str) -> DataFrame:
@@ -190,7 +195,7 @@ def nearest(vectors: DataFrame, is_query: Column, folder: str, k: int = 20, reca
             .select("query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", "hit.score"))
 
 
-def _leaves_to_open(tree: KMeansTree, filed: DataFrame, queries: DataFrame, k: int, recall: float, some: int) -> int:
+def _leaves_to_open(tree: KMeansTree, filed: DataFrame, queries: DataFrame, sizes: np.ndarray, k: int, recall: float, some: int) -> int:
     """Leaves a query must open for ``recall``, measured on ``some`` queries against all rows."""
     probe = queries.orderBy(seeded("query_id", 3), "query_id").limit(some).toPandas()
     if probe.empty:
@@ -208,6 +213,6 @@ def _leaves_to_open(tree: KMeansTree, filed: DataFrame, queries: DataFrame, k: i
     best = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
     true = (filed.mapInPandas(search, "query_id long, score double, vec_id long, leaf int")
             .withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "leaf").toPandas())
-    place = {i: {leaf: n for n, leaf in enumerate(tree.visit(q, tree.leaves))} for i, q in zip(probe_ids, probes)}
+    place = {i: {leaf: n for n, leaf in enumerate(tree.visit(q, tree.leaves, sizes, 0))} for i, q in zip(probe_ids, probes)}
     needed = np.sort([place[q][leaf] + 1 for q, leaf in zip(true["query_id"], true["leaf"])])
     return int(needed[int(np.ceil(recall * len(needed))) - 1]) if len(needed) else 1
