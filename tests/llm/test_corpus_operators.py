@@ -253,3 +253,12 @@ def test_secrets(spark):
     got = scan_secrets(docs, judged, new_run_dir(spark, "test")).toPandas()
     assert len(got) == 120 and (got.is_secret == (got.length == 40)).all()
     assert scan_secrets(docs.limit(0), judged.limit(0), new_run_dir(spark, "test")).count() == 0
+
+
+def test_repeated_secrets_are_found_at_every_place(spark):
+    key = "0123456789abcdef" * 2                                               # made-up credential
+    texts = [f"é checksum {key}, longer {key}ff\n𝄞 token = {key} {key}", f"{key}", f"{'word ' * 30}{key}"]
+    got = candidates(documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()
+    want = [(i, m.group(), m.start() + 1, t[max(0, m.start() - 60):m.start()])
+            for i, t in enumerate(texts) for m in re.finditer("[A-Za-z0-9+/_-]{16,}", t)]
+    assert len(want) == 6 and sorted((r["doc_id"], r["candidate"], r["position"], r["before"]) for r in got) == sorted(want)

@@ -25,13 +25,31 @@ FEATURES = ["length", "changes", "alternations", "digits", "coverage", "path_is_
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """(key, path, candidate, position, before): every distinct long token of each text, where it first occurs."""
+    """(key, path, candidate, position, before): every long token of each text, once for each place where it occurs."""
+    tokens = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     found = docs.where(F.col(text).isNotNull()).select(
-        F.col(key), F.col(path).cast("string").alias("path"), F.col(text).alias("text"),
-        F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))).alias("candidate"))
-    position = F.expr("locate(candidate, text)")
-    before = F.expr(f"substring(text, greatest(1, position - {CONTEXT_CHARS}), least({CONTEXT_CHARS}, position - 1))")
-    return found.withColumn("position", position).withColumn("before", before).select(key, "path", "candidate", "position", "before")
+        F.col(key), F.col(path).cast("string").alias("path"), tokens.alias("tokens"), F.split(text, CANDIDATE, -1).alias("between"))
+    return (found.select(key, "path", F.explode(_places(F.col("between"), F.col("tokens"))).alias("place"))
+            .select(key, "path", "place.candidate", "place.position", "place.before"))
+
+
+def _places(between: Column, tokens: Column) -> Column:
+    """Each token with its position and the characters before it, from the tokens and the pieces of text between them."""
+    none = F.array().cast("array<struct<candidate:string,position:int,before:string>>")
+
+    def add(seen: Column, part: Column) -> Column:
+        position = seen["end"] + F.length(part["between"])
+        before = _last_chars(F.concat(seen["tail"], part["between"]))
+        place = F.struct(part["token"].alias("candidate"), position.alias("position"), before.alias("before"))
+        return F.struct((position + F.length(part["token"])).alias("end"), _last_chars(F.concat(before, part["token"])).alias("tail"),
+                        F.concat(seen["places"], F.array(place)).alias("places"))
+
+    parts = F.zip_with(F.slice(between, 1, F.size(tokens)), tokens, lambda b, t: F.struct(b.alias("between"), t.alias("token")))
+    return F.aggregate(parts, F.struct(F.lit(1).alias("end"), F.lit("").alias("tail"), none.alias("places")), add, lambda seen: seen["places"])
+
+
+def _last_chars(text: Column) -> Column:
+    return F.right(text, F.lit(CONTEXT_CHARS))
 
 
 def word_fragments(docs: DataFrame, folder: str, text: str = "text") -> DataFrame:
@@ -88,6 +106,7 @@ def scan_secrets(docs: DataFrame, judged: DataFrame, folder: str, key: str = "do
                  path: str = "source") -> DataFrame:
     """(key, position, length, sha256, probability, is_secret): every candidate of every text with its verdict.
 
+    A candidate that a text repeats has a row, and a verdict, for each place.
     The secret itself is not repeated in the result; its position and digest
     identify it.  Texts without candidates give no row.  If all judged findings
     agree, so does every verdict; without any, nothing is ruled out.
