@@ -39,3 +39,8 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def one_row_per_key(rows: DataFrame, key: str, *values: str) -> DataFrame:
+    """``rows`` with one row per non-null key; of differing values the largest stays."""
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.max(v).alias(v) for v in values])

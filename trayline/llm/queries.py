@@ -9,11 +9,14 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trayline.llm.alignment import link_tokens
 from trayline.llm.common import id_fold
 from trayline.llm.decontaminate import benchmark_matches, covered_words, word_count
+from trayline.llm.filter_audit import audit_filters
 from trayline.llm.language_id import fit_languages, language_of
 from trayline.llm.mixing import mix
 from trayline.llm.packing import pack
+from trayline.llm.private_data import KINDS, private_spans, span_list
 from trayline.llm.quality import fit_quality, quality_of
 from trayline.llm.simhash import near_duplicates
 from trayline.llm.token_counts import token_count
@@ -111,3 +114,27 @@ def word_pieces(folder: str | None = None) -> list[str]:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Greedy word-piece length of every document."""
     return table(spark, tables_dir, "documents").select("doc_id", token_count(word_pieces(), "text").alias("n_tokens"))
+
+
+def tokenizer_pair(folder: str | None = None) -> tuple[str, bytes]:
+    """The byte-level and the SentencePiece tokenizer to align; the folder defaults to TOKENIZER_DIR."""
+    path = Path(folder or os.environ["TOKENIZER_DIR"])
+    return (path / "byte_bpe_50k.json").read_text(encoding="utf-8"), (path / "piece_bpe_32k.model").read_bytes()
+
+
+def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return link_tokens(table(spark, tables_dir, "documents"), *tokenizer_pair(), new_run_dir(spark, "alignment"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove per source, in every order."""
+    return audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal identifiers in every document: numbers and digest of those in a strict format, and all places."""
+    found = private_spans(table(spark, tables_dir, "documents"), new_run_dir(spark, "private-data"))
+    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+                        span_list(F.array_sort(F.concat("base", "added"))).alias("spans"))
