@@ -1,4 +1,4 @@
-"""Batches, streams and replays whose commands act on one another's results, worked out by hand.
+"""Batches and streams whose commands act on one another's results, worked out by hand.
 
 All commands are made up for the tests.  Order 1 (pending) needs 4 slices of
 bread and 3 of mint; order 2 (ready, 9.30) belongs to student 3.
@@ -6,7 +6,6 @@ bread and 3 of mint; order 2 (ready, 9.30) belongs to student 3.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 from decimal import Decimal as D
@@ -15,7 +14,6 @@ from tests.fixture import AS_OF, INGREDIENTS, command, request, write_fixture
 from trayline.operators.stock_admin import restock
 from trayline.plans import stream_jobs as SJ
 from trayline.plans.batch_jobs import admin_command_batch
-from trayline.plans.replay_jobs import command_log_replay
 from trayline.sources.schemas import SCHEMAS
 from trayline.sources.tables import TableSet
 
@@ -77,35 +75,15 @@ def test_restocks_refuse_only_what_would_go_below_zero(spark):
     assert rows(after, "id", "stock") == [(1, 0), (2, 0), (3, 0)]
 
 
-def test_replay_cuts_at_months_and_applies_logs_to_one_state(spark):
-    july = AS_OF + dt.timedelta(days=20)
-    log = ADMIN + [command(30, "restock", ingredient_id=BREAD, qty=6, ts=july)]
-    t = TableSet(spark, cafeteria(spark, admin_commands=log, status_changes=STATUS, checkout_requests=CHECKOUTS))
-    out = fresh()
-    summary = command_log_replay(t, out)
-    assert rows(summary, "log", "outcome", "commands") == [
-        ("admin_commands", "accepted", 1), ("admin_commands", "accepted", 2), ("checkout_requests", "accepted", 1),
-        ("status_changes", "applied", 2)]
-    end = TableSet(spark, f"{out}/final")
-    # 24 - 21 = 3 slices, the order takes all of them, July brings 6.
-    assert {r["id"]: r["stock"] for r in end.ingredients.collect()}[BREAD] == 6
-    balance = {r["id"]: r["wallet_balance"] for r in end.students.collect()}
-    assert (balance[1], balance[3], balance[5]) == (D("65.00"), D("69.30"), D("58.60"))
-    assert {r["id"]: r["status"] for r in end.meal_orders.collect()}[7] == "pending"
-
-
 def test_events_of_all_logs_reach_their_audiences_once(spark):
     folder = cafeteria(spark, admin_commands=ADMIN, status_changes=STATUS, checkout_requests=CHECKOUTS)
     root = fresh()
     SJ.availability_changes_job(spark, folder, root)
-    # Bread comes back, then goes again: two more flips of the sandwich.
-    add_file(spark, folder, "admin_commands", 1, [command(40, "restock", ingredient_id=BREAD, qty=10)])
-    SJ.availability_changes_job(spark, folder, root)
-    add_file(spark, folder, "admin_commands", 2, [command(50, "restock", ingredient_id=BREAD, qty=-10)])
+    # Bread comes back, then goes again: two more flips of the sandwich, though both commands come in one file.
+    add_file(spark, folder, "admin_commands", 1, [command(40, "restock", ingredient_id=BREAD, qty=10),
+                                                  command(50, "restock", ingredient_id=BREAD, qty=-10)])
     flips = SJ.availability_changes_job(spark, folder, root)
-    assert rows(flips, "batch", "source", "product_code", "available") == [
-        (0, "admin_commands", "p03", True), (0, "status_changes", "p02", False),
-        (1, "admin_commands", "p02", True), (2, "admin_commands", "p02", False)]
+    assert rows(flips, "seq", "product_code", "available") == [(10, "p03", True), (20, "p02", False), (40, "p02", True), (50, "p02", False)]
 
     routed = SJ.route_events_job(spark, folder, root)
     first = rows(routed.na.fill(0), "kind", "event_key", "audience", "student_id")
@@ -144,6 +122,30 @@ def test_wallet_balances_carry_over_a_restart(spark):
         ("refund", 21, 3, D("69.30"))]
 
 
+def test_wallet_events_do_not_depend_on_how_far_each_log_has_come(spark):
+    logs = {"admin_commands": [command(4, "recharge", student_id=5, amount=D("10.00")), command(30, "recharge", student_id=3, amount=D("1.00")),
+                               command(31, "recharge", student_id=2, amount=D("2.00"))],
+            "status_changes": STATUS, "checkout_requests": CHECKOUTS}
+    whole = rows(SJ.wallet_feed_job(spark, cafeteria(spark, **logs), fresh()), "seq", "student_id", "kind", "wallet_balance", "points")
+    folder, root = cafeteria(spark, checkout_requests=CHECKOUTS, admin_commands=logs["admin_commands"][1:]), fresh()
+    SJ.wallet_feed_job(spark, folder, root)
+    add_file(spark, folder, "status_changes", 1, STATUS)
+    SJ.wallet_feed_job(spark, folder, root)
+    add_file(spark, folder, "admin_commands", 1, logs["admin_commands"][:2])
+    cut = rows(SJ.wallet_feed_job(spark, folder, root), "seq", "student_id", "kind", "wallet_balance", "points")
+    assert cut == whole and [r[3] for r in whole] == [D("70.00"), D("68.60"), D("69.30"), D("70.30"), D("62.00")]
+
+
+def test_a_micro_batch_writes_only_the_orders_it_changed(spark):
+    folder, root = cafeteria(spark, status_changes=STATUS), fresh()
+    SJ.live_board_job(spark, folder, root)
+    add_file(spark, folder, "status_changes", 1, [(22, AS_OF, 1, "ready")])
+    assert SJ.live_board_job(spark, folder, root).first().asDict() == {"pending": 0, "ready": 1, "delivered": 3, "noshow": 1}
+    last = spark.read.parquet(f"{root}/changed")
+    assert [r["order_id"] for r in last.where("seq = 22").collect()] == [1] and last.count() == 3
+    assert rows(SJ.pickup_board_now(spark, folder, root), "order_code") == [("#108",)]
+
+
 def test_commands_that_arrive_late_give_no_notice_but_are_reported(spark):
     folder, root = cafeteria(spark, status_changes=[(30, AS_OF, 1, "preparing")]), fresh()
     SJ.ready_notifications_job(spark, folder, root)

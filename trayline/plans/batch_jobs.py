@@ -25,33 +25,44 @@ from trayline.operators import status as ST
 from trayline.functions.sequences import range_bounds
 from trayline.plans.order_jobs import tables
 from trayline.session import new_run_dir
-from trayline.sources.sinks import append_snapshot, update_snapshot, write_rows, write_snapshot
+from trayline.sources.sinks import write_rows, write_snapshot
 from trayline.sources.tables import TableSet
 
 
 # ---------------------------------------------------------------- checkout
 
+def place_orders(t: TableSet, requests: DataFrame, out_dir: str, as_of: dt.datetime | str | None = None,
+                 award_stars: bool = True) -> dict[str, DataFrame]:
+    """Judge distinct requests and turn the accepted ones into numbered orders.
+
+    Returns what ``commit_orders`` does, and ``verdicts``; verdicts, new orders
+    and new lines are written to ``out_dir`` first.
+    """
+    verdicts = write_rows(CH.admit_orders(requests, t.students, t.products, t.ingredients, t.recipes,
+                                          t.meal_orders), out_dir, "verdicts")
+    done = CH.commit_orders(verdicts, requests, t.students, t.products, t.meal_orders, t.order_lines,
+                            as_of=as_of, award_stars=award_stars)
+    return done | {"verdicts": verdicts, "new_orders": write_rows(done["new_orders"], out_dir, "new_orders"),
+                   "new_lines": write_rows(done["new_lines"], out_dir, "new_lines")}
+
+
 def checkout_batch(t: TableSet, out_dir: str, as_of: dt.datetime | str | None = None,
                    award_stars: bool = True) -> dict[str, DataFrame]:
     """Judge, number, commit and announce one batch of checkout requests.
 
-    Writes meal_orders, order_lines and students snapshots, the verdicts,
+    Writes new meal_orders, order_lines and students snapshots, the verdicts,
     the rejected requests, and new_order and wallet events.  Returns the
     written frames plus ``result`` (request_id, verdict, order_code, total).
     """
     # The batch's distinct commands are written once; every later step reads them back.
     requests = write_rows(t.commands("checkout_requests"), out_dir, "requests")
-    verdicts = write_rows(CH.admit_orders(requests, t.students, t.products, t.ingredients, t.recipes,
-                                          t.meal_orders), out_dir, "verdicts")
-    done = CH.commit_orders(verdicts, requests, t.students, t.products, t.meal_orders, t.order_lines,
-                            as_of=as_of, award_stars=award_stars)
-    new_orders = write_rows(done["new_orders"], out_dir, "new_orders")
-    new_lines = write_rows(done["new_lines"], out_dir, "new_lines")
-    append_snapshot(new_orders.select(
+    done = place_orders(t, requests, out_dir, as_of, award_stars)
+    verdicts, new_orders, new_lines = done["verdicts"], done["new_orders"], done["new_lines"]
+    write_snapshot(t.meal_orders.unionByName(new_orders.select(
         F.col("order_id").alias("id"), "order_code", "student_codigo", "student_name", "total", "status",
-        "order_date", "created_at"), out_dir, "meal_orders")
-    append_snapshot(new_lines.select(*t.order_lines.columns), out_dir, "order_lines")
-    update_snapshot(done["students"], new_orders.select("student_id"), out_dir, "students")
+        "order_date", "created_at")), out_dir, "meal_orders")
+    write_snapshot(t.order_lines.unionByName(new_lines.select(*t.order_lines.columns)), out_dir, "order_lines")
+    write_snapshot(done["students"], out_dir, "students")
     write_rows(verdicts.where(F.col("verdict") != "accepted"), out_dir, "rejected")
     write_rows(CH.nested_new_orders(new_orders, new_lines), out_dir, "new_order_events")
     balances = TableSet(t.spark, out_dir, fallback=t).students.select(
@@ -127,9 +138,8 @@ def status_change_batch(t: TableSet, out_dir: str) -> dict[str, DataFrame]:
     refunds = write_rows(ST.refund_movements(moves, t.meal_orders, t.order_lines, t.products, t.students,
                                              bounds), out_dir, "refunds")
     per_student = ST.refund_cancellations(refunds)
-    update_snapshot(ST.apply_refunds(t.students, per_student), refunds.select("student_id"), out_dir, "students")
-    update_snapshot(ST.apply_statuses(t.meal_orders, ST.final_statuses(moves)), moves.select("order_id"),
-                    out_dir, "meal_orders")
+    write_snapshot(ST.apply_refunds(t.students, per_student), out_dir, "students")
+    write_snapshot(ST.apply_statuses(t.meal_orders, ST.final_statuses(moves)), out_dir, "meal_orders")
     new_state = TableSet(t.spark, out_dir, fallback=t)
     stock_moved = moves.where(F.col("consume") | F.col("restore")).limit(1).count() > 0
     if stock_moved:
@@ -209,9 +219,7 @@ def admin_command_batch(t: TableSet, out_dir: str) -> DataFrame:
     recharges = write_rows(recharges, out_dir, "recharge_verdicts")
     _, students, _ = A.apply_recharges(t.students, recharges)
     unblock_v, students = A.unblock_students(students, cmds)
-    touched = (recharges.where(F.col("reason").isNull()).select("student_id")
-               .unionByName(unblock_v.where(F.col("accepted")).select("student_id")))
-    update_snapshot(students, touched, out_dir, "students")
+    write_snapshot(students, out_dir, "students")
     _, products, toggle_rej = C.toggle_products(t.products, cmds)
     _, products, stars_rej = C.set_product_stars(products, cmds)
     _, products, describe_rej = C.backfill_products(products, cmds)

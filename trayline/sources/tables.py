@@ -24,16 +24,6 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def append_path(root: str, table: str) -> str:
-    """Where a batch puts rows it only adds to a table (new orders and lines)."""
-    return f"{root.rstrip('/')}/{table}.append.parquet"
-
-
-def update_path(root: str, table: str) -> str:
-    """Where a batch puts the new versions of rows it changed, keyed by id."""
-    return f"{root.rstrip('/')}/{table}.update.parquet"
-
-
 def load_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
     """Read one table with its declared schema, in declared column order.
@@ -93,12 +83,10 @@ class TableSet:
 
     ``with_tables`` returns a view in which some tables are replaced by
     DataFrames computed in the same job, so later steps of a batch see the
-    state earlier steps left.  A batch writes only the tables it changed:
-    whole small tables, the added rows of tables it appends to, and the new
-    versions of the rows it changed in large ones;
-    ``TableSet(spark, new_folder, fallback=previous)`` reads the new state,
-    taking unchanged tables from the previous one and adding appended rows.
-    Tables whose write did not finish are ignored.
+    state earlier steps left.  A batch writes the tables it changed as new
+    snapshots; ``TableSet(spark, new_folder, fallback=previous)`` reads the new
+    state, taking unchanged tables from the previous one.  Tables whose write
+    did not finish are ignored.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
@@ -114,15 +102,6 @@ class TableSet:
             path = table_path(self.root, table)
             if self.fallback is None or is_finished(self.spark, path):
                 self._frames[table] = load_table(self.spark, path, table, self.fmt)
-            elif is_finished(self.spark, update_path(self.root, table)):
-                changed = load_table(self.spark, update_path(self.root, table), table, self.fmt)
-                # Merge on read: the previous rows minus the changed ids, plus their new versions.
-                self._frames[table] = (self.fallback[table]
-                                       .join(changed.select("id"), "id", "left_anti")
-                                       .unionByName(changed))
-            elif is_finished(self.spark, append_path(self.root, table)):
-                added = load_table(self.spark, append_path(self.root, table), table, self.fmt)
-                self._frames[table] = self.fallback[table].unionByName(added)
             else:
                 self._frames[table] = self.fallback[table]
         return self._frames[table]

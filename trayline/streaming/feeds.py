@@ -2,37 +2,23 @@
 
 * ``order_status_feed``: stateless (after de-duplication) stream-static joins,
   appended to a file sink.
-* ``login_throttle``, ``live_board``, ``kitchen_display``: each micro-batch
-  is pre-aggregated on its own (failures per address and window, latest
-  status per order) and written exactly once; the report merges the small
-  partial results, so arbitrarily late rows still count and no state grows
-  in the stream.
+* ``login_throttle``: each micro-batch is counted on its own (failures per
+  address and window) and the report adds up the small results, so arbitrarily
+  late rows still count and no state grows in the stream.
+* ``live_board``, ``kitchen_display``: a streaming aggregate keeps the latest
+  status per order and hands on the orders that a micro-batch changed.
 * ``ready_notifications``: per-order state with ``applyInPandasWithState``.
-* ``new_order_feed``, ``low_stock_alerts``, ``availability_changes``: each
-  micro-batch runs the batch rules against the state the previous batch
-  left, writing the changed tables and events into the batch's committed
-  folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trayline.operators.orders import ts_literal, urgency_view
-from trayline.sources.schemas import FINAL_STATUSES, SCHEMAS, STATE_TABLES, STATUSES
-from trayline.sources.sinks import write_snapshot
-from trayline.sources.tables import TableSet, path_exists
-from trayline.streaming.sources import (
-    batch_writer, command_stream, committed_batches, read_committed, run_until_caught_up,
-)
-
-# Folder of a batch that holds a full snapshot.
-FULL_STATE = "state"
+from trayline.sources.schemas import FINAL_STATUSES, STATUSES
 
 
 # ------------------------------------------------------------ status commands
@@ -136,73 +122,3 @@ def throttle_report(partials: DataFrame, limit: int = 10) -> DataFrame:
     return (partials.groupBy("ip", "window_start", "window_end")
             .agg(F.sum("failures").cast("bigint").alias("failures"))
             .withColumn("limited", F.col("failures") >= limit))
-
-
-# ------------------------------------------------------------ batch replays
-
-BatchRules = Callable[[TableSet, str], object]
-
-
-def layered_tables(spark: SparkSession, initial_dir: str, root: str, logs: Sequence[str]) -> TableSet:
-    """The state after the committed batches, each batch's changes layered on the one before.
-
-    Layering starts at the latest batch that wrote a full snapshot, so the
-    chain a reader follows stays short however long the stream runs.
-    """
-    folders = [folder for _, folder in committed_batches(spark, root)]
-    start, state = 0, TableSet(spark, initial_dir)
-    for i in range(len(folders) - 1, -1, -1):
-        if path_exists(spark, f"{folders[i]}/{FULL_STATE}"):
-            start, state = i + 1, TableSet(spark, f"{folders[i]}/{FULL_STATE}")
-            break
-    for folder in folders[start:]:
-        for log in logs:
-            state = TableSet(spark, f"{folder}/{log}", fallback=state)
-    return state
-
-
-def merged_stream(spark: SparkSession, tables_dir: str, logs: Sequence[str]) -> DataFrame:
-    """Several command logs as one stream: ``log`` names a row's log, and the column of that name holds the row."""
-    merged = None
-    for log in logs:
-        rows = command_stream(spark, tables_dir, log).dropDuplicates(["seq"]).select(
-            F.lit(log).alias("log"),
-            *[(F.struct(*SCHEMAS[c].fieldNames()) if c == log else F.lit(None)).cast(SCHEMAS[c]).alias(c)
-              for c in logs])
-        merged = rows if merged is None else merged.unionByName(rows)
-    return merged
-
-
-def replay(spark: SparkSession, tables_dir: str, rules: dict[str, BatchRules], root: str,
-           compact_every: int = 20) -> None:
-    """Stream the logs named in ``rules`` and apply each micro-batch to the state the previous ones left.
-
-    All logs share that state.  Within a micro-batch they apply in the order
-    of ``rules``; each writes into its own folder of the batch.  Every
-    ``compact_every`` batches a full snapshot is written too, which later
-    batches start from.  Calling again with the same ``root`` resumes.
-    """
-    logs = list(rules)
-
-    def step(batch: DataFrame, batch_id: int, folder: str) -> None:
-        state = layered_tables(spark, tables_dir, f"{root}/batches", logs)
-        for log in logs:
-            commands = batch.where(F.col("log") == log).select(f"{log}.*")
-            if not commands.isEmpty():
-                rules[log](state.with_tables(**{log: commands}), f"{folder}/{log}")
-                state = TableSet(spark, f"{folder}/{log}", fallback=state)
-        if (batch_id + 1) % compact_every == 0:
-            for table in STATE_TABLES:
-                write_snapshot(state[table], f"{folder}/{FULL_STATE}", table)
-
-    run_until_caught_up(merged_stream(spark, tables_dir, logs), batch_writer(f"{root}/batches", step),
-                        f"{root}/checkpoint")
-
-
-def feed_rows(spark: SparkSession, root: str, log: str, name: str) -> DataFrame | None:
-    """What the rules of ``log`` wrote as ``name``, over all batches of a replay, with the batch number."""
-    found = read_committed(spark, f"{root}/batches", f"{log}/{name}")
-    if found is None:
-        return None
-    number = F.regexp_extract("_metadata.file_path", "/batch=([0-9]+)/", 1).cast("bigint")
-    return found.select(number.alias("batch"), "*")
