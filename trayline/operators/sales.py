@@ -60,6 +60,11 @@ def top_products(meal_orders: DataFrame, order_lines: DataFrame, start=None, end
     groups = (lines.groupBy("product_code", "name", "emoji")
               .agg(F.sum(F.col("qty").cast("bigint")).alias("units"),
                    F.sum("subtotal").cast("decimal(18,2)").alias("revenue")))
+    return ranked_sales(groups, k)
+
+
+def ranked_sales(groups: DataFrame, k: int) -> DataFrame:
+    """The top k of summed sales per line identity; see ``top_products``."""
     ranking = [F.col("units").desc_nulls_last(), F.col("product_code").asc_nulls_last(),
                F.col("name").asc_nulls_last(), F.col("emoji").asc_nulls_last()]
     top = groups.orderBy(*ranking).limit(k)
@@ -115,3 +120,55 @@ def daily_sales(meal_orders: DataFrame, order_lines: DataFrame, products: DataFr
             .agg(F.countDistinct("order_id").cast("bigint").alias("orders"),
                  F.sum(F.col("qty").cast("bigint")).alias("units"),
                  F.sum("subtotal").cast("decimal(18,2)").alias("revenue")))
+
+
+# ---------------------------------------------------------------- maintained sums
+
+SALES_KEY = ["order_date", "product_code", "name", "emoji"]
+
+
+def delivery_changes(changed: DataFrame, earlier: DataFrame | None, meal_orders: DataFrame) -> DataFrame:
+    """(order_id, order_date, sign) of orders that entered (1) or left (-1) delivered.
+
+    ``changed`` and ``earlier`` hold statuses (order_id, seq, new_status): the
+    latest ones, and those known before; without one, the stored status counts.
+    """
+    orders = meal_orders.select(F.col("id").alias("order_id"), "order_date", "status")
+    j = changed.select("order_id", "new_status").join(orders, "order_id")
+    if earlier is not None:
+        before = earlier.groupBy("order_id").agg(F.max_by("new_status", "seq").alias("_before"))
+        j = j.join(before, "order_id", "left").withColumn("status", F.coalesce("_before", "status"))
+    was, now = (F.coalesce(F.col(c) == "delivered", F.lit(False)).cast("int") for c in ("status", "new_status"))
+    return j.select("order_id", "order_date", (now - was).alias("sign")).where("sign <> 0")
+
+
+def sales_of(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """What orders (order_id, order_date, sign) add to or take from the sums per SALES_KEY."""
+    per_order = (order_lines.join(orders, "order_id").groupBy("order_id", "sign", *SALES_KEY)
+                 .agg(F.count("*").alias("lines"), F.sum(F.col("qty").cast("bigint")).alias("units"),
+                      F.sum(F.coalesce("subtotal", F.lit(0))).alias("revenue")))
+    return per_order.groupBy(*SALES_KEY).agg(
+        F.sum("sign").alias("orders"), F.sum(F.col("sign") * F.col("units")).alias("units"),
+        F.sum(F.col("sign") * F.col("revenue")).cast("decimal(18,2)").alias("revenue"))
+
+
+def summed_sales(parts: DataFrame) -> DataFrame:
+    """Current sums from all additions and retractions; groups without an order are gone."""
+    return (parts.groupBy(*SALES_KEY).agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"),
+                                          F.sum("revenue").cast("decimal(18,2)").alias("revenue"))
+            .where("orders > 0"))
+
+
+def top_products_from_sums(sums: DataFrame, start=None, end=None, k: int = 3, as_of: dt.datetime | None = None) -> DataFrame:
+    """``top_products`` answered from maintained sums, without reading orders or lines."""
+    s, e = resolve_range(start, end, as_of)
+    groups = (sums.where(F.col("order_date").between(F.lit(s), F.lit(e))).groupBy("product_code", "name", "emoji")
+              .agg(F.sum("units").alias("units"), F.sum("revenue").cast("decimal(18,2)").alias("revenue")))
+    return ranked_sales(groups, k)
+
+
+def delivered_count_from_sums(days: DataFrame, start=None, end=None, as_of: dt.datetime | None = None) -> DataFrame:
+    """``delivered_count`` answered from the delivered orders per day (order_date, delivered)."""
+    s, e = resolve_range(start, end, as_of)
+    return days.where(F.col("order_date").between(F.lit(s), F.lit(e))).agg(
+        F.lit(s).alias("from_date"), F.lit(e).alias("to_date"), F.coalesce(F.sum("delivered"), F.lit(0)).alias("delivered_orders"))
