@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from trayline.llm import queries as Q
-from trayline.llm.alignment import byte_level_bytes, link_tokens, piece_bytes
+from trayline.llm.alignment import TokenPair, align, byte_level_bytes, link_tokens, piece_bytes
 from trayline.session import new_run_dir
 
 
@@ -71,6 +71,15 @@ def test_links_equal_a_direct_computation(spark, frequent):
     assert sorted(map(tuple, got.collect())) == sorted(expected(rows))
 
 
+def test_forgotten_chunks_are_learned_again(monkeypatch):
+    monkeypatch.setattr("trayline.llm.alignment._CACHED_CHUNKS", 50)
+    few, many = (TokenPair(*Q.tokenizer_pair()) for _ in range(2))
+    some = [t for _, t in texts()]
+    whole = align(some, many)
+    parts = [align(some[i:i + 7], few) for i in range(0, len(some), 7)]
+    assert [c.to_pylist() for c in whole] == [sum((p[i].to_pylist() for p in parts), []) for i in range(len(whole))]
+
+
 def test_no_texts(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert link_tokens(docs, *Q.tokenizer_pair(), new_run_dir(spark, "test")).count() == 0

@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,7 +29,9 @@ from tokenizers import Tokenizer
 
 from trayline.llm.common import small_batches, stored
 
-_CACHED_CHUNKS = 200_000
+_CACHED_CHUNKS = 400_000
+#: Characters that are aligned together.
+_PORTION = 1_000_000
 # White space in any common reading: a chunk must not end inside a run of it.
 _SPACE = "\t-\r \x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # From a space after a word up to the next such space.
@@ -54,21 +57,10 @@ def piece_bytes(piece: str, is_byte: bool) -> bytes:
     return bytes([int(piece[3:5], 16)]) if is_byte else piece.replace(chr(0x2581), " ").encode()
 
 
-class Chunk(NamedTuple):
-    """Alignment of one chunk: ``same`` holds the first tokens of plain groups, ``pairs`` the links of the others."""
+class TokenPair(dict):
+    """Token ids of chunks by a byte-level tokenizer (A) and a SentencePiece model (B), as 32-bit numbers.
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    same: list[int]
-    pairs: list[int]
-
-
-class Aligner(dict):
-    """Alignments of chunks by a byte-level tokenizer (A) and a SentencePiece model (B); None if bytes get lost.
-
-    A pair is one number: the A id times the size of B's vocabulary, plus the B id.
+    A chunk that one of them cannot give back byte for byte has None.
     """
 
     def __init__(self, a_json: str, b_model: bytes):
@@ -76,89 +68,107 @@ class Aligner(dict):
         self._a = Tokenizer.from_str(a_json)
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_proto=b_model)
-        self.size_a, self.size_b = self._a.get_vocab_size(), self._b.get_piece_size()
-        self._a_bytes = [b""] * self.size_a
+        size_a, self.size_b = self._a.get_vocab_size(), self._b.get_piece_size()
+        self._a_bytes = [b""] * size_a
         special = {i for i, t in self._a.get_added_tokens_decoder().items() if t.special}
         for token, i in self._a.get_vocab().items():
             self._a_bytes[i] = token.encode() if i in special else byte_level_bytes(token)
         self._b_bytes = [piece_bytes(self._b.id_to_piece(i), self._b.is_byte(i)) for i in range(self.size_b)]
+        self.lengths_a, self.lengths_b = (np.array(list(map(len, x))) for x in (self._a_bytes, self._b_bytes))
         by_bytes = {b: i for i, b in reversed(list(enumerate(self._b_bytes))) if not self._b.is_byte(i)}
         # The B id with the same bytes for every A id, or -1.
         self.same_bytes = np.array([by_bytes.get(b, -1) for b in self._a_bytes], dtype=np.int64)
+        # How a token is written in a list of groups: within its side of the group, and at the end of it.
+        self.written = [f"{i}{mark}" for size, end in ((size_a, "|"), (self.size_b, ";")) for i in range(size) for mark in (",", end)]
         self._space = self._b.piece_to_id(chr(0x2581))
 
-    def __missing__(self, chunk: str) -> Chunk | None:
-        a = self._a.encode(chunk, add_special_tokens=False).ids
-        b = self._b.encode(chunk[1:]) if len(chunk) > 1 else [self._space]
-        found, raw = None, chunk.encode()
-        if b"".join(map(self._a_bytes.__getitem__, a)) == raw == b"".join(map(self._b_bytes.__getitem__, b)):
-            found = self._align(a, b)
-        if len(chunk) <= 64:
-            if len(self) > _CACHED_CHUNKS:
-                self.clear()
-            self[chunk] = found
-        return found
-
-    def _align(self, a: list[int], b: list[int]) -> Chunk:
-        groups, same, pairs = [], [], []
-        i = j = from_i = from_j = 0
-        end_a, end_b = len(self._a_bytes[a[0]]), len(self._b_bytes[b[0]])
-        links = []
-        while True:
-            links.append(a[i] * self.size_b + b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                if len(links) == 1 and self.same_bytes[a[from_i]] == b[from_j]:
-                    same.append(a[from_i])
-                else:
-                    pairs += links
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                from_i, from_j, links = i, j, []
-                if i == len(a):
-                    return Chunk(len(a), len(b), len(groups), ";".join(groups), same, pairs)
-            if step_a:
-                end_a += len(self._a_bytes[a[i]])
-            if step_b:
-                end_b += len(self._b_bytes[b[j]])
-
-    def text(self, text: str | None) -> list[Chunk]:
-        """The chunks of a space and ``text``; none if it is null, empty or loses bytes."""
-        found = list(map(self.__getitem__, _CHUNKS.findall(f" {text}"))) if text else []
-        return [] if None in found else found
+    def learn(self, chunks: Iterable[str]) -> None:
+        """Tokenize the chunks that are not known yet, all together."""
+        wanted = set(chunks)
+        if len(self) + len(wanted) > _CACHED_CHUNKS:
+            self.clear()
+        new = [c for c in wanted if c not in self]
+        found_a = self._a.encode_batch_fast(new, add_special_tokens=False)
+        for chunk, a, b in zip(new, found_a, self._b.encode([c[1:] for c in new], num_threads=1)):
+            a, b = a.ids, b if len(chunk) > 1 else [self._space]
+            whole = b"".join(map(self._a_bytes.__getitem__, a)) == chunk.encode() == b"".join(map(self._b_bytes.__getitem__, b))
+            self[chunk] = (array("i", a).tobytes(), array("i", b).tobytes()) if whole else None
 
 
 @lru_cache(maxsize=1)
-def aligner(a_json: str, b_model: bytes) -> Aligner:
-    return Aligner(a_json, b_model)
+def token_pair(a_json: str, b_model: bytes) -> TokenPair:
+    return TokenPair(a_json, b_model)
+
 
+def _lists(keys: np.ndarray, width: int, docs: int, kind: pa.DataType) -> list[pa.Array]:
+    """The distinct values of each document and their numbers; a key is document * width + value."""
+    distinct, n = np.unique(keys, return_counts=True)
+    ends = pa.array(np.searchsorted(distinct, np.arange(docs + 1) * width), pa.int32())
+    return [pa.ListArray.from_arrays(ends, pa.array(distinct % width, kind)), pa.ListArray.from_arrays(ends, pa.array(n, pa.int32()))]
 
-def _counted(ids: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.fromiter(ids, dtype=np.int64), return_counts=True)
+
+def align(texts: list[str | None], both: TokenPair) -> list[pa.Array]:
+    """The columns of ALIGNED from ``n_a`` on for some texts.
+
+    The tokens of all texts lie end to end, so that every step is one array
+    operation; texts always begin and end at places where both tokenizers end
+    a token.
+    """
+    chunks = [_CHUNKS.findall(f" {t}") if t else [] for t in texts]
+    both.learn(chain.from_iterable(chunks))
+    found = [list(map(both.__getitem__, c)) for c in chunks]
+    found = [[] if None in f else f for f in found]
+    sides = [[b"".join([c[side] for c in f]) for f in found] for side in (0, 1)]
+    (a, n_a), (b, n_b) = ((np.frombuffer(b"".join(s), dtype=np.int32).astype(np.int64), np.array([len(x) // 4 for x in s], dtype=np.int64))
+                          for s in sides)
+    end_a, end_b = np.cumsum(both.lengths_a[a]), np.cumsum(both.lengths_b[b])
+    at_b = np.searchsorted(end_b, end_a)              # the B token over the last byte of each A token
+    shared_a = end_b[at_b] == end_a
+    shared_b = np.zeros(len(b), dtype=bool)
+    shared_b[at_b[shared_a]] = True
+    doc_a, doc_b = np.repeat(np.arange(len(texts)), n_a), np.repeat(np.arange(len(texts)), n_b)
+    # Every link ends where one of its tokens does: one per A token, and one per B token that ends inside an A token.
+    inner = np.flatnonzero(~shared_b)
+    pairs = a * both.size_b + b[at_b]
+    first_a, first_b = np.append(True, shared_a)[:len(a)], np.append(True, shared_b)[:len(b)]
+    plain = shared_a & first_a & first_b[at_b] & (both.same_bytes[a] == b[at_b])
+    width = len(both.lengths_a) * both.size_b
+    odd = np.concatenate([(doc_a * width + pairs)[~plain], doc_b[inner] * width + a[np.searchsorted(end_a, end_b[inner])] * both.size_b + b[inner]])
+
+    # Groups as text: the A tokens of a group, then its B tokens.
+    before_a, before_b = (np.append(0, np.flatnonzero(s) + 1) for s in (shared_a, shared_b))
+    written = np.empty(len(a) + len(b), dtype=np.int64)
+    written[np.arange(len(a)) + before_b[np.cumsum(shared_a) - shared_a]] = 2 * a + shared_a
+    written[np.arange(len(b)) + before_a[np.cumsum(shared_b) - shared_b + 1]] = 2 * (b + len(both.lengths_a)) + shared_b
+    digests, at = [], 0
+    for n in (n_a + n_b).tolist():
+        groups = "".join(map(both.written.__getitem__, written[at:at + n].tolist()))[:-1]
+        digests.append(hashlib.sha256(groups.encode()).hexdigest() if n else "")
+        at += n
+    n_groups = np.bincount(doc_a[shared_a], minlength=len(texts))
+    return [pa.array(n_a), pa.array(n_b), pa.array(n_groups, pa.int64()), pa.array(n_a + n_b - n_groups, pa.int64()), pa.array(digests, pa.string()),
+            *_lists((doc_a * len(both.lengths_a) + a)[plain], len(both.lengths_a), len(texts), pa.int32()),
+            *_lists(odd, width, len(texts), pa.int64())]
 
 
 def aligned_texts(docs: DataFrame, a_json: str, b_model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every text's counts, the digest of its groups, and its distinct links with their numbers (see ALIGNED)."""
     small_batches(docs.sparkSession)
+    names = [c.split()[0] for c in ALIGNED.split(", ")]
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = aligner(a_json, b_model)
-        kinds = [pa.int64()] * 6 + [pa.string()] + [pa.list_(pa.int32())] * 2 + [pa.list_(pa.int64()), pa.list_(pa.int32())]
-        names = [c.split()[0] for c in ALIGNED.split(", ")]
+    def align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = token_pair(a_json, b_model)
         for batch in batches:
-            rows = []
-            for row, doc, t in zip(batch.column(0), batch.column(1), batch.column(2)):
-                chunks = both.text(t.as_py())
-                same, same_n = _counted(chain.from_iterable(c.same for c in chunks))
-                pairs, pairs_n = _counted(chain.from_iterable(c.pairs for c in chunks))
-                digest = hashlib.sha256(";".join(c.groups for c in chunks).encode()).hexdigest() if chunks else ""
-                rows.append((row.as_py(), doc.as_py(), sum(c.n_a for c in chunks), sum(c.n_b for c in chunks),
-                             sum(c.n_groups for c in chunks), int(same_n.sum() + pairs_n.sum()), digest,
-                             same, same_n, pairs, pairs_n))
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+            held, start = 0, 0
+            for i, length in enumerate(pc.utf8_length(batch.column(2)).to_pylist(), 1):
+                held += length or 0
+                if held >= _PORTION or i == len(batch):
+                    part = batch.slice(start, i - start)
+                    yield pa.record_batch([*part.columns[:2], *align(part.column(2).to_pylist(), both)], names=names)
+                    held, start = 0, i
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long"), text)
-    return rows.mapInArrow(align, ALIGNED)
+    return rows.mapInArrow(align_batches, ALIGNED)
 
 
 def _plain_totals(aligned: DataFrame, same_bytes: np.ndarray, size_b: int) -> DataFrame:
@@ -201,7 +211,7 @@ def link_tokens(docs: DataFrame, a_json: str, b_model: bytes, folder: str, frequ
     Every task knows those and the pairs of plain groups, so the occurrences
     that are left to join hold no hot key.
     """
-    both = aligner(a_json, b_model)
+    both = token_pair(a_json, b_model)
     size_b, same_bytes = both.size_b, both.same_bytes
     aligned = stored(aligned_texts(docs, a_json, b_model, key, text), folder, "aligned")
     totals = stored(_pair_totals(aligned, same_bytes, size_b, folder), folder, "pairs")
