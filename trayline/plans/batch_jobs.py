@@ -35,15 +35,16 @@ def place_orders(t: TableSet, requests: DataFrame, out_dir: str, as_of: dt.datet
                  award_stars: bool = True) -> dict[str, DataFrame]:
     """Judge distinct requests and turn the accepted ones into numbered orders.
 
-    Returns what ``commit_orders`` does, and ``verdicts``; verdicts, new orders
-    and new lines are written to ``out_dir`` first.
+    Returns verdicts, new orders and new lines, all written to ``out_dir``, and
+    the students table after paying.
     """
     verdicts = write_rows(CH.admit_orders(requests, t.students, t.products, t.ingredients, t.recipes,
                                           t.meal_orders), out_dir, "verdicts")
     done = CH.commit_orders(verdicts, requests, t.students, t.products, t.meal_orders, t.order_lines,
                             as_of=as_of, award_stars=award_stars)
-    return done | {"verdicts": verdicts, "new_orders": write_rows(done["new_orders"], out_dir, "new_orders"),
-                   "new_lines": write_rows(done["new_lines"], out_dir, "new_lines")}
+    new_orders = write_rows(done["new_orders"], out_dir, "new_orders")
+    return {"verdicts": verdicts, "new_orders": new_orders, "new_lines": write_rows(done["new_lines"], out_dir, "new_lines"),
+            "students": CH.charge_students(t.students, new_orders)}
 
 
 def checkout_batch(t: TableSet, out_dir: str, as_of: dt.datetime | str | None = None,
