@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from trayline.llm import queries as Q
 from trayline.llm.components import smallest_reachable
-from trayline.llm.decontaminate import benchmark_matches, covered_words, word_count
+from trayline.llm.decontaminate import BenchmarkText, benchmark_matches, covered_words, word_count
 from trayline.llm.language_id import fit_languages, language_of
 from trayline.llm.mixing import fit_budget, mix, mixed_documents, target_sizes
 from trayline.llm.packing import Tokenizer, _encoding, pack, segments
-from trayline.llm.quality import fit_quality, quality_of
+from trayline.llm.quality import PASSAGE_BYTES, _forward, fit_quality, passages, quality_of
 from trayline.llm.secrets import candidates, scan_secrets
 from trayline.llm.simhash import chain, fingerprint_links, near_duplicates
 from trayline.llm.token_counts import WORD_START, PieceCounter
@@ -103,25 +104,55 @@ def test_no_close_fingerprints_are_missed(spark, limit):
     assert len(chain(np.array([0, 1, 3, 7, 15], dtype=np.uint64), 1)[0]) == 4
 
 
-def test_benchmark_passages(spark):
+def test_benchmark_passages(spark, monkeypatch):
     rng = random.Random(3)
-    items = [(1, prose(rng, "en", 30)), (2, "Short, Item"), (3, None), (4, ""), (10, prose(rng, "de", 12))]
+    items = [(1, prose(rng, "en", 30)), (2, "Short, Item"), (3, None), (4, ""), (10, prose(rng, "de", 12)), (11, "again " * 25),
+             (12, "again " * 14 + "once"), (13, "Short, Item")]
+    items += [items[0], (14, " ".join(items[0][1].split()[5:25]))]
     texts = [items[0][1], "x " + " ".join(items[0][1].split()[3:16]).upper() + " y", "a short item. short item", None, "", "nothing here",
-             " ".join(items[4][1].split()[:9]), items[4][1] + " " + items[4][1]] + [prose(rng, "en", 40) for _ in range(20)]
+             " ".join(items[4][1].split()[:9]), items[4][1] + " " + items[4][1], "again " * 70 + "once " + "again " * 9, "again " * 12,
+             "very " * 100_000 + items[4][1]] + [prose(rng, "en", 40) for _ in range(20)]
     docs = documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])
-    found = docs.select("doc_id", word_count("text").alias("n"), benchmark_matches(spark.createDataFrame(items, "item_id long, text string"), "text").alias("m"))
+    docs = docs.union(docs.where("doc_id < 9"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
     fold = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m.group().lower(), t or ""))
-    for r in found.select("*", covered_words("m").alias("hit")).collect():
-        words, hit, ids = fold(texts[r["doc_id"]]), set(), set()
-        for item, text in items:
-            w = fold(text)
+    want = {}
+    for d, text in enumerate(texts):
+        words, hit, longest, ids = fold(text), set(), {}, set()
+        for item, w in ((i, fold(t)) for i, t in items):
             n = min(10, len(w))
             for i, j in itertools.product(range(len(w) - n + 1) if n else [], range(len(words))):
                 if words[j:j + n] == w[i:i + n]:
-                    hit |= set(range(j, j + n))
+                    size = next((k for k in range(n, len(w) - i) if words[j + k:j + k + 1] != [w[i + k]]), len(w) - i)
+                    hit |= set(range(j, j + size))
+                    longest[j] = max(longest.get(j, 0), size)
                     ids.add(item)
-        assert (r["n"], r["hit"], {m["item_id"] for m in r["m"]}) == (len(words), len(hit), ids)
-    assert max(m["length"] for m in found.first()["m"]) == 30
+        want[d] = len(words), len(hit), ids, {j: n for j, n in longest.items() if longest.get(j - 1) != n + 1}
+    for block_bytes in (1 << 20, 100):
+        monkeypatch.setattr("trayline.llm.decontaminate.BLOCK_BYTES", block_bytes)
+        found = docs.select("doc_id", "text", word_count("text").alias("n"), benchmark_matches(benchmark, "text").alias("m"))
+        rows = found.select("doc_id", "n", "m.*", covered_words("m.matches").alias("hit")).collect()
+        assert len(rows) == len(texts) + 9
+        for r in rows:
+            n, hit, ids, longest = want[r["doc_id"]]
+            assert (r["n"], r["hit"], set(r["items"])) == (n, hit, ids)
+            words, by_id = fold(texts[r["doc_id"]]), dict(items)
+            for m in r["matches"]:
+                assert words[m["start"]:m["start"] + m["length"]] == fold(by_id[m["item_id"]])[m["item_start"]:m["item_start"] + m["length"]]
+            if block_bytes > 100:
+                assert {m["start"]: m["length"] for m in r["matches"]} == longest
+    assert docs.limit(0).select(benchmark_matches(benchmark, "text")).count() == 0
+    assert {len(r[0]) for r in docs.select(benchmark_matches(benchmark.limit(0), "text")["items"]).collect()} == {0}
+
+
+def test_repetitive_texts_need_little_memory():
+    known = BenchmarkText([b"again " * 1000])
+    tracemalloc.start()
+    matches, places = known.search(np.array([0] * 40_000 + [-1]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert matches[:, 3].max() == 1000 and len(places) == 39_991 and known.holders(places).tolist() == [0]
+    assert peak < 100 << 20
 
 
 def test_mix(spark, corpus):
@@ -212,6 +243,18 @@ def test_quality(spark):
     assert ((held.score >= 0.5) == held.quality).mean() > 0.95 and got.score.between(0, 1).all()
     assert df.select(quality_of(fit_quality(df.limit(0)), "text")).first()[0] == pytest.approx(0.5)
 
+    # Texts of many blocks score as if all passages were weighed at once, and passages keep their size and features.
+    junk = bad().encode()[:PASSAGE_BYTES]
+    clean = (prose(rng, "en", 500).encode()[:PASSAGE_BYTES - 1] + b" ") * 7000
+    texts = [clean[:1200], clean[:2_000_000] + junk + clean[2_000_000:], None, b"", junk, clean]
+    text, features = (np.concatenate(part) for part in zip(*passages(texts)))
+    sizes = np.bincount(text)
+    assert sizes.tolist() == [3, 7001, 1, 1, 1, 7000]
+    alone = np.concatenate([f for _, f in passages([clean[:PASSAGE_BYTES] + junk + clean[:PASSAGE_BYTES]])])
+    assert np.array_equal(features[3 + 5000], alone[1])
+    logit = _forward(model.weights, (features - model.mean) / model.scale, sizes)["logit"]
+    assert np.allclose(model.score(texts), 1 / (1 + np.exp(-logit)), atol=1e-4)
+
 
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(9)

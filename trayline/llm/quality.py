@@ -20,9 +20,7 @@ from pyspark.sql import types as T
 from trayline.llm.common import bounded_sample, small_batches
 
 PASSAGE_BYTES = 400
-#: Longer documents have longer passages instead of more, so that every text is read in full.
-MAX_PASSAGES = 256
-_CHARS_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 2500 * PASSAGE_BYTES
 _REPEATS = 512
 # Kinds of bytes that features tell apart; letters, digits and non-ASCII bytes come first.
 _MARKS = [b"\n\r", b" \t", b".,;:", b"!?", b"|", b"*", b"%", b"$#&", b"<>{}[]()/\\=", b"'\"-_"]
@@ -35,40 +33,48 @@ for _i, _marks in enumerate(_MARKS):
 FEATURES = _KINDS * _KINDS + 1
 
 
-def passages(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """(number of passages of each text, one feature row per passage); an empty text is one empty passage."""
-    sizes, rows = [], []
-    at = 0
-    while at < len(texts):
-        part, held = [], 0
-        while at < len(texts) and (not part or held < _CHARS_AT_ONCE):
-            part.append(texts[at] or b"")
-            held += len(part[-1])
-            at += 1
-        lengths = np.array([len(t) for t in part])
-        size = np.maximum(PASSAGE_BYTES, -(-lengths // MAX_PASSAGES))
-        count = np.maximum(1, -(-lengths // size))
-        chars = np.frombuffer(b"".join(t + b"\n\n\n\n" for t in part), dtype=np.uint8)
-        inside = np.arange(lengths.sum())
-        doc = np.repeat(np.arange(len(part)), lengths)
-        before = np.cumsum(lengths) - lengths
-        passage = (np.cumsum(count) - count)[doc] + (inside - before[doc]) // size[doc]
-        inside += 4 * doc
-        kind = _KIND[chars]
-        total = int(count.sum())
-        pairs = np.bincount(passage * _KINDS ** 2 + kind[inside] * _KINDS + kind[inside + 1],
-                            minlength=total * _KINDS ** 2).reshape(total, -1)
-        wide = chars.astype(np.uint32)
-        four = wide[:-3] | wide[1:-2] << np.uint32(8) | wide[2:-1] << np.uint32(16) | wide[3:] << np.uint32(24)
-        bucket = (four * np.uint32(2654435761)) >> np.uint32(23)
-        repeats = np.bincount(passage * _REPEATS + bucket[inside], minlength=total * _REPEATS).reshape(total, -1)
-        n = np.maximum(pairs.sum(axis=1), 1)
-        same = (repeats.astype(np.float64) ** 2).sum(axis=1) / n ** 2 - 1 / n
-        rows.append(np.column_stack([np.sqrt(pairs / n[:, None]), np.sqrt(np.maximum(same, 0))]).astype(np.float32))
-        sizes.append(count)
-    if not sizes:
-        return np.empty(0, dtype=np.int64), np.empty((0, FEATURES), dtype=np.float32)
-    return np.concatenate(sizes), np.concatenate(rows)
+def passages(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of (text number of each passage, one feature row per passage), in order.
+
+    Every passage covers 400 bytes, the last one of a text what is left; an empty
+    text is one empty passage.  A long text spans several blocks.
+    """
+    block, held = [], 0
+    for number, text in enumerate(texts):
+        text = text or b""
+        for at in range(0, max(len(text), 1), _BYTES_AT_ONCE):
+            part = text[at:at + _BYTES_AT_ONCE]
+            block.append((number, part, text[at + len(part):at + len(part) + 4].ljust(4, b"\n")))
+            held += len(part) + PASSAGE_BYTES
+            if held >= _BYTES_AT_ONCE:
+                yield _features(block)
+                block, held = [], 0
+    if block:
+        yield _features(block)
+
+
+def _features(parts: list[tuple[int, bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Text numbers and features of the passages in ``parts``: (text number, bytes, the four bytes that follow)."""
+    lengths = np.array([len(t) for _, t, _ in parts])
+    count = np.maximum(1, -(-lengths // PASSAGE_BYTES))
+    chars = np.frombuffer(b"".join(t + after for _, t, after in parts), dtype=np.uint8)
+    inside = np.arange(lengths.sum())
+    part = np.repeat(np.arange(len(parts)), lengths)
+    before = np.cumsum(lengths) - lengths
+    passage = (np.cumsum(count) - count)[part] + (inside - before[part]) // PASSAGE_BYTES
+    inside += 4 * part
+    kind = _KIND[chars]
+    total = int(count.sum())
+    pairs = np.bincount(passage * _KINDS ** 2 + kind[inside] * _KINDS + kind[inside + 1],
+                        minlength=total * _KINDS ** 2).reshape(total, -1)
+    wide = chars.astype(np.uint32)
+    four = wide[:-3] | wide[1:-2] << np.uint32(8) | wide[2:-1] << np.uint32(16) | wide[3:] << np.uint32(24)
+    bucket = (four * np.uint32(2654435761)) >> np.uint32(23)
+    repeats = np.bincount(passage * _REPEATS + bucket[inside], minlength=total * _REPEATS).reshape(total, -1)
+    n = np.maximum(pairs.sum(axis=1), 1)
+    same = (repeats.astype(np.float64) ** 2).sum(axis=1) / n ** 2 - 1 / n
+    rows = np.column_stack([np.sqrt(pairs / n[:, None]), np.sqrt(np.maximum(same, 0))]).astype(np.float32)
+    return np.repeat([number for number, _, _ in parts], count), rows
 
 
 @dataclass
@@ -79,22 +85,38 @@ class QualityModel:
     scale: np.ndarray
     weights: dict[str, np.ndarray]
 
-    def score(self, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        if not len(sizes):
-            return np.empty(0)
-        logit = _forward(self.weights, (rows - self.mean) / self.scale, sizes)["logit"]
-        return 1 / (1 + np.exp(-np.clip(logit.astype(np.float64), -30, 30)))
+    def score(self, texts: list[bytes | None]) -> np.ndarray:
+        """Scores of whole texts; attention sums are kept per text against the largest weight so far."""
+        top, total = np.full(len(texts), -np.inf), np.zeros(len(texts))
+        z = np.zeros((len(texts), len(self.weights["c"])))
+        for text, rows in passages(texts):
+            s = _attention(self.weights, (rows - self.mean) / self.scale)
+            at, starts, sizes = np.unique(text, return_index=True, return_counts=True)
+            reached = np.maximum(top[at], np.maximum.reduceat(s["e"], starts))
+            earlier = np.exp(top[at] - reached)
+            weight = np.exp(s["e"] - np.repeat(reached, sizes))
+            total[at] = total[at] * earlier + np.add.reduceat(weight, starts)
+            z[at] = z[at] * earlier[:, None] + np.add.reduceat(weight[:, None] * s["h"], starts, axis=0)
+            top[at] = reached
+        logit = z / total[:, None] @ self.weights["c"] + self.weights["cb"]
+        return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+
+
+def _attention(p: dict[str, np.ndarray], x: np.ndarray) -> dict[str, np.ndarray]:
+    """Encoded passages (h), the two halves of their gate, and their attention before scaling (e)."""
+    h = np.maximum(x @ p["w"] + p["wb"], 0)
+    t, g = np.tanh(h @ p["v"]), 1 / (1 + np.exp(-(h @ p["u"])))
+    return {"h": h, "t": t, "g": g, "e": (t * g) @ p["a"]}
 
 
 def _forward(p: dict[str, np.ndarray], x: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
     starts = np.cumsum(sizes) - sizes
-    h = np.maximum(x @ p["w"] + p["wb"], 0)
-    t, g = np.tanh(h @ p["v"]), 1 / (1 + np.exp(-(h @ p["u"])))
-    e = (t * g) @ p["a"]
+    s = _attention(p, x)
+    h, e = s["h"], s["e"]
     weight = np.exp(e - np.repeat(np.maximum.reduceat(e, starts), sizes))
     weight /= np.repeat(np.add.reduceat(weight, starts), sizes)
     z = np.add.reduceat(weight[:, None] * h, starts, axis=0)
-    return {"h": h, "t": t, "g": g, "weight": weight, "z": z, "logit": z @ p["c"] + p["cb"]}
+    return {**s, "weight": weight, "z": z, "logit": z @ p["c"] + p["cb"]}
 
 
 def _gradient(p: dict[str, np.ndarray], x: np.ndarray, sizes: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
@@ -142,21 +164,25 @@ def train(sizes: np.ndarray, rows: np.ndarray, y: np.ndarray, hidden: int = 24,
 @F.arrow_udf(T.StructType([T.StructField("size", T.IntegerType()), T.StructField("rows", T.BinaryType())]))
 def _encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
-        sizes, rows = passages(texts.cast(pa.binary()).to_pylist())
-        ends = np.cumsum(sizes)
-        parts = [rows[e - n:e].astype(np.float16).tobytes() for n, e in zip(sizes, ends)]
+        sizes, parts = [], []
+        for text in texts.cast(pa.binary()).to_pylist():
+            rows = np.concatenate([r for _, r in passages([text])])
+            sizes.append(len(rows))
+            parts.append(rows.astype(np.float16).tobytes())
         yield pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(parts, pa.binary())], names=["size", "rows"])
 
 
-def fit_quality(labelled: DataFrame, max_documents: int = 5_000, key: str = "doc_id", text: str = "text",
-                label: str = "quality") -> QualityModel:
-    """Learn from about ``max_documents`` labelled documents (all, if there are fewer).
+def fit_quality(labelled: DataFrame, max_documents: int = 5_000, max_bytes: int = 64 << 20, key: str = "doc_id",
+                text: str = "text", label: str = "quality") -> QualityModel:
+    """Learn from about ``max_documents`` whole labelled documents (all, if there are fewer), fewer if they exceed ``max_bytes``.
 
     ``label`` is 0 or 1; rows where it is null are left out.  Without any
     labelled row every document scores one half.
     """
     small_batches(labelled.sparkSession)
-    sample = bounded_sample(labelled.where(F.col(label).isNotNull()), max_documents, key)
+    known = labelled.where(F.col(label).isNotNull())
+    n, size = known.select(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    sample = bounded_sample(known, min(max_documents, n * max_bytes // max(size, max_bytes)), key)
     bags = (sample.select(F.col(key).alias("id"), F.col(label).cast("double").alias("y"), _encoded(text).alias("bag"))
             .select("id", "y", "bag.size", "bag.rows").toPandas().sort_values("id", kind="stable"))
     if bags.empty:
@@ -173,6 +199,6 @@ def quality_of(model: QualityModel, text: str) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(model.score(*passages(texts.cast(pa.binary()).to_pylist())), pa.float64())
+            yield pa.array(model.score(texts.cast(pa.binary()).to_pylist()), pa.float64())
 
     return score(F.col(text))

@@ -67,9 +67,9 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document: words hit, items found, and whether the document is contaminated."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     found = docs.select("doc_id", word_count("text").alias("n_words"),
-                        benchmark_matches(table(spark, tables_dir, "benchmark"), "text").alias("matches"))
-    items = F.expr("array_sort(transform(array_distinct(matches.item_id), i -> CAST(i AS string)))")
-    found = found.withColumns({"n_hit": covered_words("matches"), "items": items})
+                        benchmark_matches(table(spark, tables_dir, "benchmark"), "text").alias("found"))
+    items = F.expr("array_sort(transform(array_distinct(found.items), i -> CAST(i AS string)))")
+    found = found.select("*", "found.matches", covered_words("found.matches").alias("n_hit"), items.alias("items"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "matches")
