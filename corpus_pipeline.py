@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any verbatim benchmark passage."""
-    return docs.where(F.size(benchmark_matches(table(spark, sf_dir, "benchmark"), "text")) <= 0)
+    return docs.where(F.size(benchmark_matches(table(spark, sf_dir, "benchmark"), "text")["items"]) <= 0)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
