@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 from trayline.llm.common import bounded_sample, seeded, stored
 
 BRANCHES = 8
-MAX_LEAVES = 4096
 #: Most vectors, and most queries, compared in one group; fuller leaves are split into chunks.
 CHUNK = 8192
 _HITS = "array<struct<score:double,vec_id:bigint>>"
@@ -126,12 +126,15 @@ def _top(hits: Column, k: int) -> Column:
 
 
 def usable(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """(vec_id, vector): rows with finite components, not all zero, and the most common number of them."""
+    """(vec_id, vector): rows with finite components, not all zero; of several vectors under one id the largest stays."""
     sound = (f"{key} IS NOT NULL AND forall({vector}, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity')) "
              f"AND exists({vector}, x -> x <> 0)")
     rows = vectors.where(sound).select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
-    common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (common["n"] if common else 0))
+    repeated = rows.groupBy("vec_id").count().where("count > 1").select("vec_id")
+    if repeated.isEmpty():
+        return rows
+    once = rows.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    return rows.join(repeated, "vec_id", "left_anti").unionByName(once)
 
 
 def nearest(vectors: DataFrame, is_query: Column, folder: str, k: int = 20, recall: float = 0.95, sample_rows: int = 20_000,
@@ -139,17 +142,27 @@ def nearest(vectors: DataFrame, is_query: Column, folder: str, k: int = 20, reca
     """(query_id, rank, vec_id, score): the k nearest rows found for every row that ``is_query`` (on vec_id) marks.
 
     Rows whose vector is null, zero, or holds null or non-finite components
-    take no part.  Scores are exact inner products of the original vectors.
-    The tree learns from about ``sample_rows`` rows and all rows are filed.
+    take no part, and a repeated id counts once.  Vectors of different length
+    have no inner product, so each length is searched by itself.  Scores are
+    exact inner products of the original vectors.  Each tree learns from about
+    ``sample_rows`` rows, or four for each leaf if that is more; all rows are
+    filed.  The leaves grow with the square root of the rows.
     """
-    spark = vectors.sparkSession
     rows = stored(usable(vectors, key, vector), folder, "vectors")
-    total = rows.count()
-    result = "query_id long, rank int, vec_id long, score double"
-    if not total:
-        return spark.createDataFrame([], result)
-    sample = bounded_sample(rows, sample_rows, "vec_id").toPandas().sort_values("vec_id")
-    tree = KMeansTree.fit(_matrix(sample["vector"]), int(np.clip(total ** 0.5 / 2, 1, min(MAX_LEAVES, len(sample) // 4 + 1))))
+    found = [_nearest_of_length(rows.where(F.size("vector") == n), total, is_query, f"{folder}/length-{n}", k, recall, sample_rows,
+                                calibration_queries)
+             for n, total in sorted(rows.groupBy(F.size("vector")).count().collect())]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest_of_length(rows: DataFrame, total: int, is_query: Column, folder: str, k: int, recall: float, sample_rows: int,
+                       calibration_queries: int) -> DataFrame:
+    """``nearest`` for ``total`` sound vectors of equal length."""
+    leaves = int(total ** 0.5 / 2) + 1
+    sample = bounded_sample(rows, max(sample_rows, 4 * leaves), "vec_id").toPandas().sort_values("vec_id")
+    tree = KMeansTree.fit(_matrix(sample["vector"]), min(leaves, len(sample) // 4 + 1))
 
     @F.arrow_udf("int")
     def leaf_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
