@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trayline.llm.common import seeded, small_batches, stored
 
-#: Remaining words up to which the knapsack is solved exactly.
+#: Words of a budget that the knapsack can fill; smaller budgets are solved exactly.
 EXACT_WORDS = 1 << 16
 _SLICES = 1024
 _BROADCAST_ROWS = 1_000_000
@@ -59,11 +59,26 @@ def target_sizes(sizes: Sequence[int], weights: Sequence[float], share: float, m
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, exact_words: int = EXACT_WORDS) -> np.ndarray:
-    """How many documents of each size to take so that their words come as near to ``budget`` from below as found."""
-    total = int((sizes * counts).sum())
-    if budget >= total:
+    """How many documents of each size to take so that their words come nearest to ``budget`` from below.
+
+    Every size gives its proportional share first.  If the remaining words can't
+    be met exactly then, the knapsack gets the last ``exact_words`` of the budget
+    to fill, so a budget up to that size always gets the best sum there is.
+    """
+    if budget >= int((sizes * counts).sum()):
         return counts.copy()
-    taken = np.array([int(n) * budget // total if s else 0 for s, n in zip(sizes, counts)], dtype=np.int64)
+    taken = _fill(sizes, counts, budget, budget, exact_words)
+    if int((sizes * taken).sum()) < budget:
+        again = _fill(sizes, counts, budget, max(0, budget - exact_words), exact_words)
+        if (sizes * again).sum() > (sizes * taken).sum():
+            return again
+    return taken
+
+
+def _fill(sizes: np.ndarray, counts: np.ndarray, budget: int, shared: int, exact_words: int) -> np.ndarray:
+    """``shared`` words in proportion to the counts, the rest of ``budget`` by bounded knapsack."""
+    total = int((sizes * counts).sum())
+    taken = np.array([int(n) * shared // total if s else 0 for s, n in zip(sizes, counts)], dtype=np.int64)
     rest = budget - int((sizes * taken).sum())
     by_size = [i for i in np.argsort(-sizes, kind="stable") if sizes[i] > 0]
     for i in by_size:
