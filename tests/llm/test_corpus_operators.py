@@ -158,7 +158,7 @@ def test_repetitive_texts_need_little_memory():
 def test_mix(spark, corpus):
     assert target_sizes([100, 10, 10, 200], [3, 1, 2, 3], 1.5, 2) == [200, 20, 20, 240]
     rng = random.Random(4)
-    for _ in range(100):
+    for _ in range(1000):
         sizes = np.array(rng.sample(range(60), rng.randint(1, 10)))
         counts = np.array([rng.randint(1, 4) for _ in sizes])
         budget = rng.randint(0, int((sizes * counts).sum()))
@@ -167,7 +167,9 @@ def test_mix(spark, corpus):
         for s, n in zip(sizes.tolist(), counts.tolist()):
             reachable = {r + k * s for r in reachable for k in range(n + 1)}
         assert (taken >= 0).all() and (taken <= counts).all()
-        assert (sizes * taken).sum() <= budget and budget - (sizes * taken).sum() <= sizes.max()
+        assert (sizes * taken).sum() == max(r for r in reachable if r <= budget)
+        near = fit_budget(sizes, counts, budget, exact_words=50)
+        assert (near <= counts).all() and 0 <= budget - (sizes * near).sum() <= sizes.max()
     got = mix(corpus, new_run_dir(spark, "test")).toPandas().sort_values(["doc_id", "taken"])
     again = mix(corpus.repartition(5), new_run_dir(spark, "test")).toPandas().sort_values(["doc_id", "taken"])
     assert got.taken.tolist() == again.taken.tolist() and (got.taken <= 2 * got["size"]).all() and len(got) == corpus.count()
@@ -276,6 +278,18 @@ def test_nearest_vectors(spark):
     assert nearest(df.limit(0), F.lit(True), new_run_dir(spark, "test")).count() == 0
 
 
+def test_repeated_ids_count_once_and_every_length_is_searched(spark):
+    rng = np.random.default_rng(13)
+    rows = [(i, rng.normal(size=6 if i < 100 else 4).tolist(), "x", "y") for i in range(130)]
+    df = spark.createDataFrame(rows + rows[:60] + rows, "vec_id long, embedding array<double>, leaf string, query_id string")
+    got = nearest(df, F.col("vec_id") % 20 == 0, new_run_dir(spark, "test"), recall=1.0).toPandas()
+    assert len(got) == 7 * 20 and not got.duplicated(["query_id", "vec_id"]).any()
+    vectors = {i: np.array(v) for i, v, *_ in rows}
+    for query, hits in got.sort_values("rank").groupby("query_id"):
+        score = {i: v @ vectors[query] for i, v in vectors.items() if i != query and len(v) == len(vectors[query])}
+        assert hits.vec_id.tolist() == sorted(score, key=lambda i: -score[i])[:20]
+
+
 def test_queries_in_small_leaves_get_all_neighbours(spark):
     rng = np.random.default_rng(12)
     crowd, spread = np.tile(np.eye(8)[0] * 9, (1500, 1)), rng.normal(size=(300, 8)) * 0.1 + rng.normal(size=(60, 8)).repeat(5, 0) * 3

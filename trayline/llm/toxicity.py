@@ -140,11 +140,11 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-(self.slope * vote + self.offset))), evidence
 
 
-def one_of_each(examples: DataFrame, key: str, text: str) -> DataFrame:
-    """One example of each group of copies, so that no text's words count many times.
+def one_of_each(examples: DataFrame, key: str, text: str, label: str) -> DataFrame:
+    """One example of each group of copies with equal labels, so that no text's words count many times.
 
     Copies, even edited ones, nearly always share their smallest shingle hash;
-    the example with the smallest id stands for all that do.
+    the example with the smallest id stands for all that do and have its label.
     """
 
     @F.arrow_udf("bigint")
@@ -153,8 +153,8 @@ def one_of_each(examples: DataFrame, key: str, text: str) -> DataFrame:
             hashes = (shingle_hashes(t) for t in texts.cast(pa.binary()).to_pylist())
             yield pa.array([int(h.min() >> 1) if len(h) else 0 for h in hashes], pa.int64())
 
-    rows = examples.select(sketch(F.col(text)).alias("sketch"), F.struct(*examples.columns).alias("example"))
-    return rows.groupBy("sketch").agg(F.min_by("example", f"example.{key}").alias("example")).select("example.*")
+    rows = examples.select(sketch(F.col(text)).alias("sketch"), F.col(label).alias("label"), F.struct(*examples.columns).alias("example"))
+    return rows.groupBy("sketch", "label").agg(F.min_by("example", f"example.{key}").alias("example")).select("example.*")
 
 
 def telling_terms(examples: DataFrame, limit: int, folder: str, text: str = "text", toxic: str = "toxic") -> list[bytes]:
@@ -205,7 +205,7 @@ def fit_toxicity(labelled: DataFrame, folder: str, max_examples: int = 8_000, ma
     spark = labelled.sparkSession
     small_batches(spark)
     sample = bounded_sample(labelled.where(F.col(toxic).isNotNull()), max_examples, key)
-    examples = stored(one_of_each(sample.select(key, text, F.col(toxic).cast("long").alias(toxic)), key, text), folder, "examples")
+    examples = stored(one_of_each(sample.select(key, text, F.col(toxic).cast("long").alias(toxic)), key, text, toxic), folder, "examples")
     vocabulary = {t: i for i, t in enumerate(telling_terms(examples, max_terms, folder, text, toxic))}
 
     def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
