@@ -180,9 +180,10 @@ def fit_quality(labelled: DataFrame, max_documents: int = 5_000, max_bytes: int
     labelled row every document scores one half.
     """
     small_batches(labelled.sparkSession)
-    known = labelled.where(F.col(label).isNotNull())
-    n, size = known.select(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
-    sample = bounded_sample(known, min(max_documents, n * max_bytes // max(size, max_bytes)), key)
+    sample = bounded_sample(labelled.where(F.col(label).isNotNull()), max_documents, key)
+    n, size = sample.select(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    if size > max_bytes:
+        sample = bounded_sample(sample, n * max_bytes // size, key, seed=18)
     bags = (sample.select(F.col(key).alias("id"), F.col(label).cast("double").alias("y"), _encoded(text).alias("bag"))
             .select("id", "y", "bag.size", "bag.rows").toPandas().sort_values("id", kind="stable"))
     if bags.empty:
