@@ -5,10 +5,12 @@ All names, addresses and numbers are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 from trayline.llm.private_data import KINDS, private_spans, strict_spans
+from trayline.llm.queries import document_private_data
 from trayline.session import new_run_dir
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -63,3 +65,16 @@ def test_no_seeds(spark):
     docs = spark.createDataFrame([(1, "tel: 5550104455")], "doc_id long, text string")
     assert [tuple(r) for r in private_spans(docs, new_run_dir(spark, "test")).collect()] == [(1, [], [])]
     assert private_spans(docs.limit(0), new_run_dir(spark, "test")).count() == 0
+
+
+def test_numbers_and_digest_of_a_document(spark, tmp_path):
+    texts = {1: "4111 1111 1111 1111 is a card", 2: "10.0.0.1 10.0.0.2 a@b.c 10.0.0.3", 3: "+1 555 010 1234, +1 555 010 1235; 5500-0000-0000-0004",
+             4: "a@b.c d@e.f g@h.i 10.0.0.1 4111111111111111 +1 555 010 1234", 5: "", 6: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_private_data(spark, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(texts)
+    for r in rows:
+        spans = plain_spans(texts[r["doc_id"]] or "")
+        assert [r[f"n_{kind}"] for kind in KINDS] == [sum(s[0] == i for s in spans) for i in range(len(KINDS))]
+        listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
+        assert r["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()

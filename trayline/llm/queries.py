@@ -6,7 +6,7 @@ import os
 from pathlib import Path
 
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.llm.alignment import link_tokens
@@ -135,6 +135,10 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal identifiers in every document: numbers and digest of those in a strict format, and all places."""
     found = private_spans(table(spark, tables_dir, "documents"), new_run_dir(spark, "private-data"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+
+    def number_of(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number_of(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(F.array_sort(F.concat("base", "added"))).alias("spans"))
