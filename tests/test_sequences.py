@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import bisect
 import random
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from trayline.functions.sequences import consecutive_numbers, floored_running_sums, range_bounds
+from trayline.operators.kitchen_history import next_trigger
 
 
 def brute_force(start: int, steps: list[tuple[int, bool]]) -> list[int]:
@@ -79,3 +82,17 @@ def test_ranges_keep_shrinking_as_more_are_asked_for(spark):
     bounds = range_bounds(spark.range(20_000).withColumnRenamed("id", "seq"), "seq", 400)
     gaps = [b - a for a, b in zip(bounds, bounds[1:])]
     assert len(bounds) > 350 and max(gaps) <= 100
+
+
+def test_next_trigger_among_far_apart_numbers_takes_linear_time(spark):
+    def numbers(name, n, salt):
+        return spark.range(n).select((F.lit(10**17) + F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(4 * 10**15))).alias(name))
+
+    triggers = numbers("seq", 120_000, 1).localCheckpoint()
+    commands = numbers("seq", 2_000, 2).withColumn("product_code", F.lit("p01")).select("product_code", "seq").localCheckpoint()
+    begun = time.monotonic()
+    found = sorted(r["seq"] for r in next_trigger(commands, triggers).collect())
+    assert time.monotonic() - begun < 40
+    ordered = sorted(r["seq"] for r in triggers.collect())
+    places = [bisect.bisect_right(ordered, r["seq"]) for r in commands.collect()]
+    assert found == sorted(ordered[i] for i in places if i < len(ordered))
