@@ -9,6 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from trayline.functions import sequences
 from trayline.functions.sequences import consecutive_numbers, floored_running_sums, range_bounds
 from trayline.operators.kitchen_history import next_trigger
 
@@ -96,3 +97,12 @@ def test_next_trigger_among_far_apart_numbers_takes_linear_time(spark):
     ordered = sorted(r["seq"] for r in triggers.collect())
     places = [bisect.bisect_right(ordered, r["seq"]) for r in commands.collect()]
     assert found == sorted(ordered[i] for i in places if i < len(ordered))
+
+
+def test_long_tables_are_joined_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "PART_ROWS", 100)
+    orders, lines = spark.range(1000).toDF("order_id"), spark.range(3000).selectExpr("id", "id % 1000 AS order_id")
+    assert sequences.spread(100, (orders, "order_id")) == [orders]
+    o, n = sequences.spread(3000, (orders, "order_id"), (lines, "order_id"))
+    sizes = n.join(o.hint("merge"), "order_id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 20 and max(r["count"] for r in sizes) < 300 and sum(r["count"] for r in sizes) == 3000

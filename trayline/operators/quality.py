@@ -14,10 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trayline.functions.sequences import spread
 from trayline.sources.schemas import COMMAND_LOGS, STATE_TABLES, STATUSES
 from trayline.sources.tables import TableSet
 
 MONEY_CEILING = "999999.99"
+#: Keys that Spark can send to every task instead of moving the rows that refer to them.
+SMALL_PARENT = 100_000
 
 NOT_NULL = {
     "students": ["codigo", "name"],
@@ -80,6 +83,7 @@ def constraint_violations(tables: TableSet) -> DataFrame:
     parts: list[DataFrame] = []
     checks = check_rules()
     ceiling = F.lit(MONEY_CEILING).cast("decimal(18,2)")
+    rows = {table: tables[table].count() for table in STATE_TABLES}
     for table in STATE_TABLES:
         df = tables[table]
         row_rules: list[tuple[str, Column]] = []
@@ -98,12 +102,16 @@ def constraint_violations(tables: TableSet) -> DataFrame:
         for cols in UNIQUE.get(table, []):
             rule = "+".join(cols) + ":unique"
             keyed = df.where(reduce(lambda a, b: a & b, [F.col(x).isNotNull() for x in cols]))
+            keyed, = spread(rows[table], (keyed.select("id", *cols), cols[0]))
             dups = keyed.groupBy(*cols).count().where(F.col("count") > 1).drop("count")
             parts.append(keyed.join(dups, cols, "left_semi").select(
                 F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit(rule).alias("rule")))
     for child, ccol, parent, pcol in FOREIGN_KEYS:
-        keys = tables[parent].select(F.col(pcol).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-        c = tables[child].where(F.col(ccol).isNotNull())
+        keys = tables[parent].select(F.col(pcol).alias("_pk")).where(F.col("_pk").isNotNull())
+        c = tables[child].where(F.col(ccol).isNotNull()).select("id", ccol)
+        if rows[parent] > SMALL_PARENT:
+            c, keys = spread(max(rows[child], rows[parent]), (c, ccol), (keys, "_pk"))
+        keys = keys.distinct()
         parts.append(c.join(keys, c[ccol] == keys["_pk"], "left_anti").select(
             F.lit(child).alias("table_name"), F.col("id").alias("row_id"),
             F.lit(f"{ccol}:foreign_key").alias("rule")))
