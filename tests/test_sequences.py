@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import random
+import tempfile
 import time
 from decimal import Decimal
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from trayline.functions import sequences
 from trayline.functions.sequences import consecutive_numbers, floored_running_sums, range_bounds
 from trayline.operators.kitchen_history import next_trigger
+from trayline.plans.order_jobs import link_lines_by_code
 
 
 def brute_force(start: int, steps: list[tuple[int, bool]]) -> list[int]:
@@ -106,3 +108,24 @@ def test_long_tables_are_joined_in_parts_of_bounded_size(spark, monkeypatch):
     o, n = sequences.spread(3000, (orders, "order_id"), (lines, "order_id"))
     sizes = n.join(o.hint("merge"), "order_id").groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 20 and max(r["count"] for r in sizes) < 300 and sum(r["count"] for r in sizes) == 3000
+
+
+def test_lines_that_share_one_unknown_code_are_split_over_tasks(spark):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k"}
+    before = {k: spark.conf.get(k) for k in conf}
+    orders = spark.range(1, 301).selectExpr("id", "concat('#', id) AS order_code").unionByName(
+        spark.createDataFrame([(301, "#7")], "id bigint, order_code string"))
+    lines = spark.range(0, 40_000, 1, 8).selectExpr("id AS line_no", "if(id % 100 = 0, concat('#', id div 100), '#0') AS order_code",
+                                                    "'p01' AS product_code", "1 AS qty")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        linked = link_lines_by_code(lines, orders, out)
+        assert {(r["line_no"], r["order_id"]) for r in linked.collect()} == {(100 * n, n) for n in range(1, 301) if n != 7}
+        assert "skew=true" in linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/ambiguous.parquet").collect()] == [("#7", 2, 1)]
