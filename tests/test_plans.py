@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_dir
+from trayline.functions import sequences
+from trayline.operators.quality import quality_audit
 from trayline.plans import account_jobs, menu_jobs, order_jobs
 
 REPORTS = {
@@ -50,3 +52,12 @@ def test_lookup_reads_only_the_columns_it_uses(spark):
                                  order_jobs.ready_board_job])
 def test_lines_of_other_orders_are_left_out_before_grouping(spark, job):
     assert "LeftSemi" in plan_text(job(spark, data_dir("sf0.001")))
+
+
+def test_findings_are_dealt_out_before_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "PART_ROWS", 100)
+    findings = spark.range(0, 1000, numPartitions=1).selectExpr(
+        "'students' AS table_name", "nullif(id % 400, 0) AS row_id", "if(id % 2 = 0, 'name:length', 'codigo:unique') AS rule")
+    audit = quality_audit(findings)
+    assert "Aggregate" not in plan_text(audit).split("REPARTITION_BY_NUM")[1]
+    assert {tuple(r) for r in audit.collect()} == {("students", "name:length", 500, 199), ("students", "codigo:unique", 500, 200)}

@@ -119,9 +119,16 @@ def constraint_violations(tables: TableSet) -> DataFrame:
 
 
 def quality_audit(findings: DataFrame) -> DataFrame:
-    """Violations and distinct offending rows per (table_name, rule)."""
-    return findings.groupBy("table_name", "rule").agg(
-        F.count(F.lit(1)).alias("violations"), F.countDistinct("row_id").alias("keys"))
+    """Violations and distinct offending rows per (table_name, rule).
+
+    Findings are small on disk, so one file can hold very many row ids.  They
+    are dealt out by row id before they are counted: a task then keeps only the
+    ids of its part.
+    """
+    findings, = spread(findings.count(), (findings, "row_id"))
+    per_row = findings.groupBy("table_name", "rule", "row_id").agg(F.count(F.lit(1)).alias("violations"))
+    return per_row.groupBy("table_name", "rule").agg(
+        F.sum("violations").alias("violations"), F.count("row_id").alias("keys"))
 
 
 def table_counts(tables: TableSet, names=STATE_TABLES + COMMAND_LOGS) -> DataFrame:
