@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 from decimal import Decimal as D
 
 from tests.fixture import AS_OF, INGREDIENTS, command, request, write_fixture
@@ -105,6 +106,16 @@ def test_events_of_all_logs_reach_their_audiences_once(spark):
     assert rows(alerts, "seq", "ingredient_id", "stock", "threshold") == [(20, MINT, 4, 5)]
 
 
+def test_feeds_of_the_event_router_run_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(4, timeout=20)
+    feeds = {"new_order_feed_job": "7L AS order_id", "order_status_feed_job": "20L AS seq, 2L AS student_id",
+             "low_stock_alerts_job": "20L AS seq, 2L AS line_id, 9L AS recipe_id", "availability_changes_job": "20L AS seq, 'p02' AS product_code"}
+    for name, columns in feeds.items():
+        monkeypatch.setattr(SJ, name, lambda *_, columns=columns: together.wait() >= 0 and spark.sql(f"SELECT {columns}"))
+    monkeypatch.setattr(SJ, "wallet_feed_job", lambda *_: spark.sql("SELECT 'refund' AS kind, 21L AS seq, 3L AS student_id"))
+    assert SJ.route_events_job(spark, "", fresh()).count() == 6
+
+
 def test_kitchen_display_follows_commands_over_a_restart(spark):
     folder, root = cafeteria(spark, status_changes=STATUS[1:]), fresh()
     assert rows(SJ.kitchen_display_job(spark, folder, root), "order_id", "status") == [(1, "pending")]
